@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.operators import candles as C
 from tickflow.operators import indicators as I
+from tickflow.operators import predictions as P
 from tickflow.operators import signals as S
 from tickflow.operators import trades as T
 from tickflow.session import use_utc
@@ -140,3 +142,13 @@ def series_price_sma(spark: SparkSession, data_dir: str, pair: str = DEFAULT_PAI
 
 def rsi_histogram(spark: SparkSession, data_dir: str, pair: str = DEFAULT_PAIR) -> DataFrame:
     return S.rsi_histogram(indicator_table(spark, data_dir), pair)
+
+
+def validate_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct pair argument seen in trades and predictions, checked as
+    the prediction API checks it."""
+    use_utc(spark)
+    symbols = read_table(spark, data_dir, "trade_feed").select(F.col("symbol").alias("pair"))
+    pairs = read_table(spark, data_dir, "prediction_log").select("pair")
+    candidates = symbols.unionByName(pairs).filter(F.col("pair").isNotNull()).distinct()
+    return candidates.select("pair", *P.pair_check(F.col("pair")))
