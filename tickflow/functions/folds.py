@@ -14,8 +14,9 @@ struct state holding every recurrence at once:
   first p values;
 * OBV: sum of sign(close change) * volume, the first candle counting +volume.
 
-The same definitions apply whether the array is the last 100 candles (the
-platform's bounded state) or a whole history.
+The fold is generated as Spark SQL text (one ``aggregate`` call with a
+``named_struct`` state) and parsed once by the JVM, which keeps building the
+plan cheap however many recurrences are enabled.
 """
 
 from __future__ import annotations
@@ -25,8 +26,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NAN = float("nan")
-
 
 @dataclass(frozen=True)
 class FoldSpec:
@@ -39,99 +38,79 @@ class FoldSpec:
     obv: bool = False
 
 
-def _dbl(x) -> Column:
-    return F.lit(x).cast("double")
+def _d(x: float) -> str:
+    return f"CAST({float(x)!r} AS DOUBLE)"
+
+
+NAN_SQL = "CAST('NaN' AS DOUBLE)"
 
 
-def _ema_update(acc: Column, x: Column, i: Column, p: int, tag: str) -> tuple[Column, Column]:
-    s, e = acc[f"{tag}_s"], acc[f"{tag}_e"]
+def _seeded_ema(s: str, e: str, x: str, i: str, p: int) -> tuple[str, str]:
     alpha = 2.0 / (p + 1)
-    new_s = F.when(i < p, s + x).otherwise(s)
-    new_e = (
-        F.when(i == p - 1, (s + x) / F.lit(float(p)))
-        .when(i >= p, e + F.lit(alpha) * (x - e))
-        .otherwise(e)
-    )
+    new_s = f"CASE WHEN {i} < {p} THEN {s} + {x} ELSE {s} END"
+    new_e = (f"CASE WHEN {i} = {p - 1} THEN ({s} + {x}) / {_d(p)} "
+             f"WHEN {i} >= {p} THEN {e} + {_d(alpha)} * ({x} - {e}) ELSE {e} END")
     return new_s, new_e
 
 
-def _wilder_update(acc: Column, x: Column, j: Column, p: int, sname: str, mname: str):
-    """Seeded Wilder mean: index j of the series, value x."""
-    s, m = acc[sname], acc[mname]
-    new_s = F.when((j >= 0) & (j < p), s + x).otherwise(s)
-    new_m = (
-        F.when(j == p - 1, (s + x) / F.lit(float(p)))
-        .when(j >= p, (m * F.lit(float(p - 1)) + x) / F.lit(float(p)))
-        .otherwise(m)
-    )
+def _seeded_wilder(s: str, m: str, x: str, j: str, p: int) -> tuple[str, str]:
+    new_s = f"CASE WHEN {j} >= 0 AND {j} < {p} THEN {s} + {x} ELSE {s} END"
+    new_m = (f"CASE WHEN {j} = {p - 1} THEN ({s} + {x}) / {_d(p)} "
+             f"WHEN {j} >= {p} THEN ({m} * {_d(p - 1)} + {x}) / {_d(p)} ELSE {m} END")
     return new_s, new_m
 
 
-def fold_state(spec: FoldSpec) -> list[tuple[str, Column]]:
-    """Initial state fields of the fold."""
-    init: list[tuple[str, Column]] = [("i", F.lit(0).cast("int")), ("prev", _dbl(NAN))]
-    emas = list(spec.ema)
-    if spec.macd:
-        emas += [spec.macd[0], spec.macd[1]]
-    for p in sorted(set(emas)):
-        init += [(f"ema{p}_s", _dbl(0.0)), (f"ema{p}_e", _dbl(NAN))]
+def fold_fields(spec: FoldSpec) -> list[tuple[str, str, str]]:
+    """(name, initial value, update) of every state field, as SQL text.
+
+    Updates read the previous state ``acc`` and the element ``x``.
+    """
+    fields: list[tuple[str, str, str]] = []
+    i, c, h, lo, v, prev = "acc.i", "x.c", "x.h", "x.l", "x.v", "acc.prev"
+    emas = sorted(set(spec.ema) | (set(spec.macd[:2]) if spec.macd else set()))
+    new_e: dict[int, str] = {}
+    for p in emas:
+        s_upd, e_upd = _seeded_ema(f"acc.ema{p}_s", f"acc.ema{p}_e", c, i, p)
+        fields += [(f"ema{p}_s", _d(0), s_upd), (f"ema{p}_e", NAN_SQL, e_upd)]
+        new_e[p] = e_upd
     if spec.macd:
-        init += [("sig_s", _dbl(0.0)), ("sig_e", _dbl(NAN))]
-    for p in spec.rsi:
-        init += [(f"rsi{p}_gs", _dbl(0.0)), (f"rsi{p}_ls", _dbl(0.0)),
-                 (f"rsi{p}_g", _dbl(NAN)), (f"rsi{p}_l", _dbl(NAN))]
+        fast, slow, sig = spec.macd
+        macd = f"(({new_e[fast]}) - ({new_e[slow]}))"
+        k = f"({i} - {slow - 1})"
+        s_upd, e_upd = _seeded_ema("acc.sig_s", "acc.sig_e", macd, k, sig)
+        s_upd = f"CASE WHEN {k} >= 0 THEN {s_upd} ELSE acc.sig_s END"
+        fields += [("sig_s", _d(0), s_upd), ("sig_e", NAN_SQL, e_upd)]
+    if spec.rsi:
+        gain = f"greatest({c} - {prev}, {_d(0)})"
+        loss = f"greatest({prev} - {c}, {_d(0)})"
+        j = f"({i} - 1)"
+        for p in spec.rsi:
+            gs, g = _seeded_wilder(f"acc.rsi{p}_gs", f"acc.rsi{p}_g", gain, j, p)
+            ls, lv = _seeded_wilder(f"acc.rsi{p}_ls", f"acc.rsi{p}_l", loss, j, p)
+            fields += [(f"rsi{p}_gs", _d(0), gs), (f"rsi{p}_ls", _d(0), ls),
+                       (f"rsi{p}_g", NAN_SQL, g), (f"rsi{p}_l", NAN_SQL, lv)]
     if spec.atr:
-        init += [("atr_s", _dbl(0.0)), ("atr_m", _dbl(NAN))]
+        tr = (f"CASE WHEN {i} = 0 THEN {h} - {lo} ELSE "
+              f"greatest({h} - {lo}, abs({h} - {prev}), abs({lo} - {prev})) END")
+        s_upd, m_upd = _seeded_wilder("acc.atr_s", "acc.atr_m", f"({tr})", i, spec.atr)
+        fields += [("atr_s", _d(0), s_upd), ("atr_m", NAN_SQL, m_upd)]
     if spec.obv:
-        init += [("obv", _dbl(0.0))]
-    return init
-
-
-def fold(candles: Column, spec: FoldSpec) -> Column:
-    """Run the fold over an array of (h, l, c, v) structs; returns the final state."""
-    init = fold_state(spec)
-    zero = F.struct(*[expr.alias(name) for name, expr in init])
-    emas = list(spec.ema) + (list(spec.macd[:2]) if spec.macd else [])
-
-    def step(acc: Column, x: Column) -> Column:
-        i = acc["i"]
-        c, h, lo, v = x["c"], x["h"], x["l"], x["v"]
-        prev = acc["prev"]
-        new: dict[str, Column] = {"i": i + 1, "prev": c}
-        for p in sorted(set(emas)):
-            new[f"ema{p}_s"], new[f"ema{p}_e"] = _ema_update(acc, c, i, p, f"ema{p}")
-        if spec.macd:
-            fast, slow, sig = spec.macd
-            macd = new[f"ema{fast}_e"] - new[f"ema{slow}_e"]
-            k = i - (slow - 1)
-            alpha = 2.0 / (sig + 1)
-            s, e = acc["sig_s"], acc["sig_e"]
-            new["sig_s"] = F.when((k >= 0) & (k < sig), s + macd).otherwise(s)
-            new["sig_e"] = (
-                F.when(k == sig - 1, (s + macd) / F.lit(float(sig)))
-                .when(k >= sig, e + F.lit(alpha) * (macd - e))
-                .otherwise(e)
-            )
-        if spec.rsi:
-            d = c - prev
-            gain = F.greatest(d, _dbl(0.0))
-            loss = F.greatest(-d, _dbl(0.0))
-            j = i - 1
-            for p in spec.rsi:
-                new[f"rsi{p}_gs"], new[f"rsi{p}_g"] = _wilder_update(
-                    acc, gain, j, p, f"rsi{p}_gs", f"rsi{p}_g")
-                new[f"rsi{p}_ls"], new[f"rsi{p}_l"] = _wilder_update(
-                    acc, loss, j, p, f"rsi{p}_ls", f"rsi{p}_l")
-        if spec.atr:
-            tr = F.when(i == 0, h - lo).otherwise(
-                F.greatest(h - lo, F.abs(h - prev), F.abs(lo - prev))
-            )
-            new["atr_s"], new["atr_m"] = _wilder_update(acc, tr, i, spec.atr, "atr_s", "atr_m")
-        if spec.obv:
-            new["obv"] = F.when(i == 0, v).otherwise(acc["obv"] + F.signum(c - prev) * v)
-        return F.struct(*[new[name].alias(name) for name, _ in init])
-
-    return F.aggregate(candles, zero, step)
+        fields += [("obv", _d(0), f"CASE WHEN {i} = 0 THEN {v} ELSE acc.obv + signum({c} - {prev}) * {v} END")]
+    fields += [("i", "0", f"{i} + 1"), ("prev", NAN_SQL, c)]
+    return fields
+
+
+def fold_sql(array_sql: str, spec: FoldSpec) -> str:
+    """SQL text of the fold over the array expression ``array_sql``."""
+    fields = fold_fields(spec)
+    zero = ", ".join(f"'{n}', {init}" for n, init, _ in fields)
+    step = ", ".join(f"'{n}', {upd}" for n, _, upd in fields)
+    return f"aggregate({array_sql}, named_struct({zero}), (acc, x) -> named_struct({step}))"
+
+
+def fold(array_column: str, spec: FoldSpec) -> Column:
+    """The fold over the array column named ``array_column``; returns the final state."""
+    return F.expr(fold_sql(f"`{array_column}`", spec))
 
 
 def rsi_value(state: Column, p: int) -> Column:

@@ -6,23 +6,27 @@ stays null until its minimum n. Missing or NaN inputs propagate; NaN and
 infinite results become null.
 
 Plan: a per-pair row index (``row_index``), then ``halo_chunks`` so the
-look-back windows are partitioned by (pair, chunk) rather than by pair, which
-keeps a hot pair from landing in one task. Moving averages, Bollinger bands
-and the stochastic are window frames; the recurrences (EMA, RSI, MACD, ATR,
-OBV) are one fold over the collected last-n candles.
+look-back work is grouped by (pair, chunk) rather than by pair, which keeps a
+hot pair from landing in one task and bounds every group. Each group runs the
+vectorised indicator kernel (the same code the streaming job uses on its
+keyed state).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.folds import FoldSpec, fold, rsi_value
-from tickflow.functions.scalars import NAN, finite_or_null, nan_if_null
+from tickflow.functions import indicator_kernel as kernel
+from tickflow.functions.folds import FoldSpec, fold
+from tickflow.functions.scalars import finite_or_null, nan_if_null
 from tickflow.operators.keys import halo_chunks, row_index, running_sum, previous_value
 from tickflow.schemas import CANDLE_COLUMNS
+from tickflow.session import ship_package
 
 # Rows per day of one-minute candles: the span of the time chunks used for the
 # per-pair row index is this many windows.
@@ -96,16 +100,31 @@ DEFAULT_CONFIG = IndicatorConfig()
 INDICATOR_COLUMNS = DEFAULT_CONFIG.columns()
 
 
+def _finite(sql: str) -> str:
+    return f"CASE WHEN isnan({sql}) OR abs({sql}) = double('infinity') THEN NULL ELSE {sql} END"
+
+
 def technical_indicators(
     candles: DataFrame,
     config: IndicatorConfig = DEFAULT_CONFIG,
-    chunk_rows: int = 10_000,
+    chunk_rows: int = 5_000,
+    engine: str = "kernel",
 ) -> DataFrame:
     """Each candle plus its indicators (one row per input candle).
 
     ``candles`` must be unique on (pair, candle_seconds, window_start_ms).
-    ``chunk_rows`` is the number of a pair's rows one window task handles.
+    ``chunk_rows`` is the number of a pair's rows one task handles.
+
+    ``engine="kernel"`` (default) runs the vectorised numpy kernel in
+    ``applyInPandas`` over (pair, chunk) groups. ``engine="sql"`` computes the
+    same values with window frames and an ``aggregate`` fold, all on the JVM;
+    it needs no Python workers but evaluates the fold interpretively, so it is
+    much slower.
     """
+    if engine == "kernel":
+        return _with_kernel(candles, config, chunk_rows)
+    if engine != "sql":
+        raise ValueError(f"unknown engine {engine!r}")
     lookback = config.max_candles - 1
     keys = ["pair", "candle_seconds"]
     base = candles.select(*CANDLE_COLUMNS).withColumns(
@@ -114,23 +133,22 @@ def technical_indicators(
     span = 60_000 * WINDOWS_PER_CHUNK
     indexed = row_index(base, keys, "window_start_ms", span, index_as="_idx")
     chunked = halo_chunks(indexed, "_idx", chunk_rows, lookback)
-    w = Window.partitionBy("pair", "candle_seconds", "_chunk").orderBy("_idx")
-    idx = F.col("_idx")
+    spec_sql = "PARTITION BY pair, candle_seconds, _chunk ORDER BY _idx"
 
-    def frame(p: int):
-        return w.rowsBetween(-(p - 1), 0)
+    def over(agg: str, p: int) -> str:
+        return f"{agg} OVER ({spec_sql} ROWS BETWEEN {p - 1} PRECEDING AND CURRENT ROW)"
 
-    cols: dict[str, Column] = {}
+    cols: dict[str, str] = {}
     for p in config.sma:
-        cols[f"sma_{p}"] = F.when(idx >= p - 1, F.avg("_close").over(frame(p)))
+        cols[f"sma_{p}"] = f"CASE WHEN _idx >= {p - 1} THEN {over('avg(_close)', p)} END"
     if config.bbands:
         p, k = config.bbands
-        mid = F.avg("_close").over(frame(p))
-        sd = (F.stddev_samp if config.bbands_ddof == 1 else F.stddev_pop)("_close").over(frame(p))
-        ok = idx >= p - 1
-        cols["bb_upper"] = F.when(ok, mid + F.lit(k) * sd)
-        cols["bb_middle"] = F.when(ok, mid)
-        cols["bb_lower"] = F.when(ok, mid - F.lit(k) * sd)
+        sd_fn = "stddev_samp" if config.bbands_ddof == 1 else "stddev_pop"
+        mid, sd = over("avg(_close)", p), over(f"{sd_fn}(_close)", p)
+        ok = f"_idx >= {p - 1}"
+        cols["bb_upper"] = f"CASE WHEN {ok} THEN {mid} + {float(k)!r}D * {sd} END"
+        cols["bb_middle"] = f"CASE WHEN {ok} THEN {mid} END"
+        cols["bb_lower"] = f"CASE WHEN {ok} THEN {mid} - {float(k)!r}D * {sd} END"
 
     spec = FoldSpec(
         ema=tuple(config.ema), rsi=tuple(config.rsi), macd=config.macd,
@@ -140,49 +158,88 @@ def technical_indicators(
     step = chunked
     if config.stochastic:
         kp, sp = config.stochastic
-        hh = F.max("_high").over(frame(kp))
-        ll = F.min("_low").over(frame(kp))
-        gaps = F.max((F.isnan("_high") | F.isnan("_low")).cast("int")).over(frame(kp))
-        raw = (
-            F.when((gaps > 0) | F.isnan("_close"), F.lit(NAN))
-            .when(hh == ll, F.lit(0.0))
-            .otherwise(F.lit(100.0) * (F.col("_close") - ll) / (hh - ll))
-        )
-        step = step.withColumn("_stoch_raw", raw)
-        step = step.withColumn("_stoch_k", F.avg("_stoch_raw").over(frame(sp)))
+        hh, ll = over("max(_high)", kp), over("min(_low)", kp)
+        gaps = over("max(CAST(isnan(_high) OR isnan(_low) AS INT))", kp)
+        raw = (f"CASE WHEN {gaps} > 0 OR isnan(_close) THEN double('NaN') "
+               f"WHEN {hh} = {ll} THEN 0D ELSE 100D * (_close - {ll}) / ({hh} - {ll}) END")
+        step = step.withColumn("_stoch_raw", F.expr(raw))
+        step = step.withColumn("_stoch_k", F.expr(over("avg(_stoch_raw)", sp)))
         k_min = kp + sp - 1
-        cols["stoch_k"] = F.when(idx >= k_min - 1, F.col("_stoch_k"))
-        cols["stoch_d"] = F.when(idx >= k_min + sp - 2, F.avg("_stoch_k").over(frame(sp)))
+        cols["stoch_k"] = f"CASE WHEN _idx >= {k_min - 1} THEN _stoch_k END"
+        cols["stoch_d"] = f"CASE WHEN _idx >= {k_min + sp - 2} THEN {over('avg(_stoch_k)', sp)} END"
     if recurrent:
-        last_n = F.collect_list(
-            F.struct(
-                F.col("_high").alias("h"), F.col("_low").alias("l"),
-                F.col("_close").alias("c"), F.col("_volume").alias("v"),
-            )
-        ).over(w.rowsBetween(-lookback, 0))
-        step = step.withColumn("_state", fold(last_n, spec))
-        n = F.least(idx + 1, F.lit(config.max_candles))
-        st = F.col("_state")
+        last_n = over("collect_list(named_struct('h', _high, 'l', _low, 'c', _close, 'v', _volume))",
+                      config.max_candles)
+        step = step.withColumn("_last_n", F.expr(last_n)).withColumn("_state", fold("_last_n", spec))
+        n = f"least(_idx + 1, {config.max_candles})"
         for p in config.ema:
-            cols[f"ema_{p}"] = F.when(n >= p, st[f"ema{p}_e"])
+            cols[f"ema_{p}"] = f"CASE WHEN {n} >= {p} THEN _state.ema{p}_e END"
         for p in config.rsi:
-            cols[f"rsi_{p}"] = F.when(n >= p + 1, rsi_value(st, p))
+            g, lo = f"_state.rsi{p}_g", f"_state.rsi{p}_l"
+            cols[f"rsi_{p}"] = f"CASE WHEN {n} >= {p + 1} THEN try_divide(100D * {g}, {g} + {lo}) END"
         if config.macd:
             fast, slow, sig = config.macd
-            macd = st[f"ema{fast}_e"] - st[f"ema{slow}_e"]
-            cols["macd"] = F.when(n >= slow, macd)
-            cols["macd_signal"] = F.when(n >= slow + sig - 1, st["sig_e"])
-            cols["macd_hist"] = F.when(n >= slow + sig - 1, macd - st["sig_e"])
+            macd = f"(_state.ema{fast}_e - _state.ema{slow}_e)"
+            cols["macd"] = f"CASE WHEN {n} >= {slow} THEN {macd} END"
+            cols["macd_signal"] = f"CASE WHEN {n} >= {slow + sig - 1} THEN _state.sig_e END"
+            cols["macd_hist"] = f"CASE WHEN {n} >= {slow + sig - 1} THEN {macd} - _state.sig_e END"
         if config.atr:
-            cols[f"atr_{config.atr}"] = F.when(n >= config.atr, st["atr_m"])
+            cols[f"atr_{config.atr}"] = f"CASE WHEN {n} >= {config.atr} THEN _state.atr_m END"
         if config.obv:
-            cols["obv"] = st["obv"]
+            cols["obv"] = "_state.obv"
 
-    out_cols = [F.col(c) for c in CANDLE_COLUMNS]
+    exprs = list(CANDLE_COLUMNS)
     for name in config.columns():
-        expr = F.when(idx >= 1, finite_or_null(cols[name]))
-        out_cols.append(expr.alias(name))
-    return step.filter(~F.col("_halo")).select(*out_cols)
+        exprs.append(f"CASE WHEN _idx >= 1 THEN {_finite('(' + cols[name] + ')')} END AS {name}")
+    return step.filter(~F.col("_halo")).selectExpr(*exprs)
+
+
+def _kernel_udf(config: IndicatorConfig, names: list[str]):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_idx", kind="stable")
+        res = kernel.compute(
+            pdf["high"].to_numpy(dtype="float64", na_value=np.nan),
+            pdf["low"].to_numpy(dtype="float64", na_value=np.nan),
+            pdf["close"].to_numpy(dtype="float64", na_value=np.nan),
+            pdf["volume"].to_numpy(dtype="float64", na_value=np.nan),
+            pdf["_idx"].to_numpy(), config,
+        )
+        out = pdf.drop(columns=["_idx", "_chunk"])
+        for name in names:
+            out[name] = res[name]
+        return out[~out["_halo"].to_numpy(dtype=bool)].drop(columns=["_halo"])
+
+    return run
+
+
+_NULL_FLAGS = {c: f"_null_{c}" for c in ("open", "high", "low", "close", "volume")}
+
+
+def _with_kernel(candles: DataFrame, config: IndicatorConfig, chunk_rows: int) -> DataFrame:
+    ship_package(candles.sparkSession)
+    lookback = config.max_candles - 1
+    keys = ["pair", "candle_seconds"]
+    base = candles.select(*CANDLE_COLUMNS).withColumns(
+        {flag: F.col(c).isNull() for c, flag in _NULL_FLAGS.items()}
+    )
+    indexed = row_index(base, keys, "window_start_ms", 60_000 * WINDOWS_PER_CHUNK, index_as="_idx")
+    chunked = halo_chunks(indexed, "_idx", chunk_rows, lookback)
+    names = config.columns()
+    passed = CANDLE_COLUMNS + list(_NULL_FLAGS.values()) + ["_idx", "_halo"]
+    fields = {f.name: f.dataType.simpleString() for f in base.schema.fields}
+    schema = ", ".join(
+        [f"{c} {fields[c]}" for c in CANDLE_COLUMNS + list(_NULL_FLAGS.values())]
+        + [f"{n} double" for n in names]
+    )
+    out = chunked.select(*passed, "_chunk").groupBy("pair", "candle_seconds", "_chunk").applyInPandas(
+        _kernel_udf(config, names), schema
+    )
+    restored = [
+        F.when(F.col(_NULL_FLAGS[c]), F.lit(None).cast("double")).otherwise(F.col(c)).alias(c)
+        if c in _NULL_FLAGS else F.col(c)
+        for c in CANDLE_COLUMNS
+    ]
+    return out.select(*restored, *[finite_or_null(F.col(n)).alias(n) for n in names])
 
 
 def obv_all_time(candles: DataFrame) -> DataFrame:

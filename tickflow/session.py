@@ -65,3 +65,31 @@ def ensure_local_dir(path: str) -> None:
     """Create a folder when the path is on the local file system."""
     if "://" not in path or path.startswith("file:"):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED_KEY = "tickflow.pyfiles"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tickflow`` importable in Python workers (once per session).
+
+    Jobs whose tasks run Python (pandas UDFs, stateful stream processors) need
+    the package on every executor. When it is installed there this is a
+    no-op cost; otherwise the package is zipped and added with ``addPyFile``,
+    as ``--py-files`` would do.
+    """
+    if spark.conf.get(_SHIPPED_KEY, None):
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="tickflow-pyfiles-")
+    archive = os.path.join(out_dir, "tickflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, archive)
