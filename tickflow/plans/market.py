@@ -10,7 +10,7 @@ from tickflow.operators import indicators as I
 from tickflow.operators import predictions as P
 from tickflow.operators import signals as S
 from tickflow.operators import trades as T
-from tickflow.session import use_utc
+from tickflow.session import materialize, use_utc
 from tickflow.sources.tables import read_table
 
 DEFAULT_PAIR = "ORBXUSDT"
@@ -32,8 +32,10 @@ def minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_table(spark: SparkSession, data_dir: str,
                     config: I.IndicatorConfig = I.DEFAULT_CONFIG) -> DataFrame:
-    """The indicator table over the final one-minute candles."""
-    return I.technical_indicators(minute_candles(spark, data_dir), config)
+    """The indicator table over the final one-minute candles, written once to
+    the checkpoint folder so that every view and check reads it instead of
+    recomputing it."""
+    return materialize(I.technical_indicators(minute_candles(spark, data_dir), config))
 
 
 # --- trades ------------------------------------------------------------------

@@ -93,3 +93,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_KEY, archive)
+
+
+def materialize(df):
+    """Write a frame to the checkpoint folder and return a frame reading it.
+
+    Used for tables that several branches of a job read (the indicator table,
+    per-value counts), so their lineage is computed once, and survives lost
+    executors, instead of once per branch.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
