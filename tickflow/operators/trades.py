@@ -85,7 +85,8 @@ def valid_trades(feed: DataFrame) -> DataFrame:
 def dedup_trades(valid: DataFrame) -> DataFrame:
     """One message per exchange trade (pair, agg_id).
 
-    Keeps the smallest received_ms, then the stream ('ws') copy; messages with a
+    Keeps the smallest received_ms, then the stream ('ws') copy (then, among
+    otherwise equal copies, one that carries the buyer side); messages with a
     null agg_id are each their own trade. The group key is the trade, so even a
     hot pair spreads over many tasks.
     """
@@ -96,6 +97,7 @@ def dedup_trades(valid: DataFrame) -> DataFrame:
         F.col("timestamp_ms"),
         F.col("price"),
         F.col("quantity"),
+        F.col("is_buyer_maker").isNull().alias("no_side"),
         F.col("is_buyer_maker"),
     )
     payload = F.struct("price", "quantity", "timestamp_ms", "is_buyer_maker", "received_ms")
