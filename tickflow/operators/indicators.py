@@ -188,10 +188,11 @@ def technical_indicators(
         if config.obv:
             cols["obv"] = "_state.obv"
 
-    exprs = list(CANDLE_COLUMNS)
+    exprs = list(CANDLE_COLUMNS) + ["_halo"]
     for name in config.columns():
         exprs.append(f"CASE WHEN _idx >= 1 THEN {_finite('(' + cols[name] + ')')} END AS {name}")
-    return step.filter(~F.col("_halo")).selectExpr(*exprs)
+    # Windows are evaluated before the halo copies are dropped.
+    return step.selectExpr(*exprs).filter(~F.col("_halo")).drop("_halo")
 
 
 def _kernel_udf(config: IndicatorConfig, names: list[str]):
@@ -212,30 +213,37 @@ def _kernel_udf(config: IndicatorConfig, names: list[str]):
     return run
 
 
-_NULL_FLAGS = {c: f"_null_{c}" for c in ("open", "high", "low", "close", "volume")}
+# The candle values travel through pandas, where null and NaN both become NaN
+# (and Arrow turns NaN back into null); these flags restore each exactly.
+_VALUE_COLUMNS = ("open", "high", "low", "close", "volume")
+_NULL_FLAGS = {c: f"_null_{c}" for c in _VALUE_COLUMNS}
+_NAN_FLAGS = {c: f"_nan_{c}" for c in _VALUE_COLUMNS}
 
 
 def _with_kernel(candles: DataFrame, config: IndicatorConfig, chunk_rows: int) -> DataFrame:
     ship_package(candles.sparkSession)
     lookback = config.max_candles - 1
     keys = ["pair", "candle_seconds"]
-    base = candles.select(*CANDLE_COLUMNS).withColumns(
-        {flag: F.col(c).isNull() for c, flag in _NULL_FLAGS.items()}
-    )
+    flags = {flag: F.col(c).isNull() for c, flag in _NULL_FLAGS.items()}
+    flags.update({flag: F.coalesce(F.isnan(c), F.lit(False)) for c, flag in _NAN_FLAGS.items()})
+    base = candles.select(*CANDLE_COLUMNS).withColumns(flags)
     indexed = row_index(base, keys, "window_start_ms", 60_000 * WINDOWS_PER_CHUNK, index_as="_idx")
     chunked = halo_chunks(indexed, "_idx", chunk_rows, lookback)
     names = config.columns()
-    passed = CANDLE_COLUMNS + list(_NULL_FLAGS.values()) + ["_idx", "_halo"]
+    flag_cols = list(_NULL_FLAGS.values()) + list(_NAN_FLAGS.values())
+    passed = CANDLE_COLUMNS + flag_cols + ["_idx", "_halo"]
     fields = {f.name: f.dataType.simpleString() for f in base.schema.fields}
     schema = ", ".join(
-        [f"{c} {fields[c]}" for c in CANDLE_COLUMNS + list(_NULL_FLAGS.values())]
+        [f"{c} {fields[c]}" for c in CANDLE_COLUMNS + flag_cols]
         + [f"{n} double" for n in names]
     )
     out = chunked.select(*passed, "_chunk").groupBy("pair", "candle_seconds", "_chunk").applyInPandas(
         _kernel_udf(config, names), schema
     )
     restored = [
-        F.when(F.col(_NULL_FLAGS[c]), F.lit(None).cast("double")).otherwise(F.col(c)).alias(c)
+        F.when(F.col(_NULL_FLAGS[c]), F.lit(None).cast("double"))
+        .when(F.col(_NAN_FLAGS[c]), F.lit(float("nan")))
+        .otherwise(F.col(c)).alias(c)
         if c in _NULL_FLAGS else F.col(c)
         for c in CANDLE_COLUMNS
     ]
