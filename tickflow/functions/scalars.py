@@ -12,9 +12,14 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NAN = float("nan")
 
 
+# White space removed around text values: space, tab, line feed, vertical tab,
+# form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\u000c\r"
+
+
 def strip_ws(c: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def parse_decimal_text(c: Column) -> Column:
@@ -27,6 +32,12 @@ def parse_decimal_text(c: Column) -> Column:
     )
 
 
+def positive_finite(c: Column) -> Column:
+    """True for a number > 0 that is not infinite or NaN (Spark orders NaN
+    above infinity); false for null."""
+    return F.coalesce((c > 0) & (c < F.lit(float("inf"))), F.lit(False))
+
+
 def is_finite(c: Column) -> Column:
     """True for a number that is neither null, NaN nor infinite."""
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.scalars import (
-    is_finite,
     iso_from_ms,
     parse_decimal_text,
+    positive_finite,
     strip_ws,
 )
 from tickflow.operators.keys import latest_by_key
@@ -49,8 +49,8 @@ def _reason_and_values() -> tuple:
     reason = (
         F.when(pair == "", F.lit(REASONS[0]))
         .when(F.col("trade_ms").isNull(), F.lit(REASONS[1]))
-        .when(~(is_finite(price) & (price > 0)), F.lit(REASONS[2]))
-        .when(~(is_finite(qty) & (qty > 0)), F.lit(REASONS[3]))
+        .when(~positive_finite(price), F.lit(REASONS[2]))
+        .when(~positive_finite(qty), F.lit(REASONS[3]))
     )
     return pair, price, qty, reason
 
@@ -87,10 +87,13 @@ def dedup_trades(valid: DataFrame) -> DataFrame:
 
     Keeps the smallest received_ms, then the stream ('ws') copy (then, among
     otherwise equal copies, one that carries the buyer side); messages with a
-    null agg_id are each their own trade. The group key is the trade, so even a
-    hot pair spreads over many tasks.
+    null agg_id are each their own trade. One aggregation, keyed by the trade
+    (a message with a null agg_id gets a key of its own), so even a hot pair
+    spreads over many tasks and the feed is scanned once.
     """
-    keyed = valid.filter(F.col("agg_id").isNotNull())
+    keyed = valid.withColumn(
+        "_lone", F.when(F.col("agg_id").isNull(), F.monotonically_increasing_id())
+    )
     rank = F.struct(
         F.col("received_ms"),
         (F.col("source") != "ws").alias("not_ws"),
@@ -101,14 +104,10 @@ def dedup_trades(valid: DataFrame) -> DataFrame:
         F.col("is_buyer_maker"),
     )
     payload = F.struct("price", "quantity", "timestamp_ms", "is_buyer_maker", "received_ms")
-    kept = keyed.groupBy("pair", "agg_id").agg(F.min_by(payload, rank).alias("t")).select(
+    return keyed.groupBy("pair", "agg_id", "_lone").agg(F.min_by(payload, rank).alias("t")).select(
         "pair", "agg_id", "t.price", "t.quantity", "t.timestamp_ms", "t.is_buyer_maker",
         "t.received_ms",
     )
-    lone = valid.filter(F.col("agg_id").isNull()).select(
-        "pair", "agg_id", "price", "quantity", "timestamp_ms", "is_buyer_maker", "received_ms"
-    )
-    return kept.unionByName(lone)
 
 
 def clean_trades(feed: DataFrame) -> DataFrame:
