@@ -154,3 +154,9 @@ def validate_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = read_table(spark, data_dir, "prediction_log").select("pair")
     candidates = symbols.unionByName(pairs).filter(F.col("pair").isNotNull()).distinct()
     return candidates.select("pair", *P.pair_check(F.col("pair")))
+
+
+def quarantine_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid trade messages, as landed, with the first rule each breaks."""
+    use_utc(spark)
+    return T.quarantine(read_table(spark, data_dir, "trade_feed"))
