@@ -104,3 +104,22 @@ def test_trade_messages_carry_exactly_five_fields(spark):
     assert m.key == "ABCUSDT"
     assert list(json.loads(m.value)) == ["product_id", "price", "quantity", "timestamp", "timestamp_ms"]
     assert json.loads(m.value)["timestamp"] == "2024-11-26T16:00:00.007000Z"
+
+
+def test_prediction_table_and_csv_writers(spark, tmp_path):
+    from tickflow.operators import predictions as P
+    from tickflow.sources.sinks import write_csv, write_prediction_table
+
+    log = spark.createDataFrame(
+        [("AUSDT", 1, "AUSDT_60_300", 1.0, "1", 361_000, 5), ("AUSDT", 1, "AUSDT_60_300", 2.0, "4", 361_000, 9),
+         ("BUSDT", 2, "BUSDT_60_300", float("nan"), None, 362_000, 1)],
+        "pair string, ts_ms bigint, model_name string, predicted_price double, model_version string, "
+        "predicted_ts_ms bigint, written_ms bigint")
+    table = P.upsert_predictions(log)
+    write_prediction_table(table, str(tmp_path / "predictions"))
+    back = spark.read.parquet(str(tmp_path / "predictions"))
+    assert sorted(r.pair for r in back.collect()) == ["AUSDT", "BUSDT"]
+    assert [r.predicted_price for r in back.filter("pair = 'AUSDT'").collect()] == [2.0]
+    write_csv(table, str(tmp_path / "csv"))
+    text = "".join(p.read_text() for p in (tmp_path / "csv").glob("*.csv"))
+    assert text.splitlines()[0] == "pair,ts_ms,model_name,predicted_price,model_version,predicted_ts_ms"
