@@ -99,3 +99,16 @@ def test_performance_degradation(spark):
     assert got["reference"].n == 10 and got["reference"].mae == pytest.approx(0.5)
     assert got["current"].degraded is True and got["reference"].degraded is None
     assert got["current"].r2 is None
+
+
+@pytest.mark.parametrize("n", [1, 2, 7, 4001])
+def test_exact_quantiles_equal_numpy(spark, n):
+    from tickflow.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(n)
+    vals = np.round(rng.normal(0, 100, n), 1)
+    df = spark.createDataFrame([(float(v),) for v in vals] + [(None,), (float("nan"),)], "x double")
+    got = exact_quantiles(df, ["x"], [0.25, 0.75])["x"]
+    assert got["n"] == n
+    for p in (0.25, 0.75):
+        assert got[p] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.scalars import is_missing
 from tickflow.operators.indicators import INDICATOR_COLUMNS
+from tickflow.operators.quantiles import exact_quantiles
 
 
 def _ok(c: Column, test: Column) -> Column:
@@ -156,21 +157,29 @@ def _clean(c: str) -> Column:
 
 def iqr_bounds(df: DataFrame, columns: list[str] = OUTLIER_COLUMNS, k: float = IQR_K,
                approx_accuracy: int | None = None) -> DataFrame:
-    """Per column: n, Q1, Q3 and the outlier bounds, in one aggregate.
+    """Per column: n, Q1, Q3 and the outlier bounds.
 
-    Exact quantiles use linear interpolation at position q * (n - 1); with
-    ``approx_accuracy`` they come from ``percentile_approx`` (rank error about
-    n / accuracy), which keeps memory bounded at any scale.
+    Exact quantiles use linear interpolation at position q * (n - 1) and are
+    computed without holding a column in one task (``exact_quantiles``); with
+    ``approx_accuracy`` they come from ``percentile_approx`` alone (rank error
+    about n / accuracy) in one aggregate.
     """
-    aggs = []
-    for c in columns:
-        x = _clean(c)
-        q = (F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.75)), approx_accuracy)
-             if approx_accuracy else F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))))
-        aggs.append(F.struct(F.lit(c).alias("column"), F.count(x).alias("n"),
-                             q[0].cast("double").alias("q1"), q[1].cast("double").alias("q3")).alias(c))
-    g = df.agg(*aggs)
-    out = g.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("b")).select("b.*")
+    spark = df.sparkSession
+    if approx_accuracy:
+        aggs = []
+        for c in columns:
+            x = _clean(c)
+            q = F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.75)), approx_accuracy)
+            aggs.append(F.struct(F.lit(c).alias("column"), F.count(x).alias("n"),
+                                 q[0].cast("double").alias("q1"), q[1].cast("double").alias("q3")).alias(c))
+        g = df.agg(*aggs)
+        out = g.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("b")).select("b.*")
+    else:
+        exact = exact_quantiles(df, columns, [0.25, 0.75])
+        out = spark.createDataFrame(
+            [(c, int(exact[c]["n"]), exact[c].get(0.25), exact[c].get(0.75)) for c in columns],
+            "column string, n bigint, q1 double, q3 double",
+        )
     iqr = F.col("q3") - F.col("q1")
     return out.select(
         "column", "n", "q1", "q3",
