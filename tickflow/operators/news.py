@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.scalars import ms_from_iso, strip_ws
@@ -115,9 +115,12 @@ def news_sentiment(news: DataFrame, parsed: DataFrame) -> DataFrame:
         F.col("id").alias("news_id"), "timestamp_ms"
     )
     joined = parsed.join(titled, "news_id")
-    rank = F.struct("answered_ms", "answer_id")
-    per_post = Window.partitionBy("news_id")
-    chosen = joined.withColumn("_best", F.max(rank).over(per_post)).filter(rank == F.col("_best"))
+    # The latest answer of each post, as an aggregate (map-side combine, so a
+    # post with very many answers still spreads), joined back by post.
+    best = joined.groupBy("news_id").agg(F.max(F.struct("answered_ms", "answer_id")).alias("_best"))
+    chosen = joined.join(best, "news_id").filter(
+        (F.col("answered_ms") == F.col("_best.answered_ms")) & (F.col("answer_id") == F.col("_best.answer_id"))
+    )
     out = latest_by_key(
         chosen.select("coin", "timestamp_ms", "score", "answered_ms", "answer_id", "pos"),
         ["coin", "timestamp_ms"],
