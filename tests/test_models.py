@@ -7,6 +7,7 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickflow.operators import models as M
 from tickflow.operators.features import TRAINING_FEATURES
@@ -54,3 +55,31 @@ def test_ensemble_weights_and_spread(spark):
 def test_unknown_model_kind_is_an_error():
     with pytest.raises(ValueError):
         M.build_pipeline("forest", TRAINING_FEATURES)
+
+
+def test_tune_is_seeded_and_marks_the_best(spark):
+    from tickflow.operators.features import time_series_split
+
+    frame = _frame(spark).withColumn("row_idx", F.expr("cast((window_start_ms - 1700000000000) / 60000 as bigint)")) \
+        .withColumn("n_rows", F.lit(120))
+    folds = time_series_split(frame)
+    a = M.tune(frame, folds, "SYNUSDT", "huber", trials=2, seed=1).collect()
+    b = M.tune(frame, folds, "SYNUSDT", "huber", trials=2, seed=1).collect()
+    assert [r.params for r in a] == [r.params for r in b]
+    best = min(r.mean_mae for r in a)
+    assert [r.best for r in a] == [r.mean_mae == best for r in a]
+
+
+def test_predict_latest_skips_seen_windows(spark):
+    registry = tempfile.mkdtemp(prefix="registry-")
+    frame = _frame(spark)
+    M.train_models(frame, "huber", registry=registry)
+    if M.load_registered(registry, "SYNUSDT_60_300") is None:
+        pytest.skip("model not accepted on this sample")
+    latest = frame.orderBy(F.col("window_start_ms").desc()).limit(1).drop("target", "split")
+    ws = latest.first().window_start_ms
+    (row,) = M.predict_latest(latest, registry).collect()
+    assert row.ts_ms == ws + 60_000 and row.predicted_ts_ms == ws + 360_000
+    assert row.model_name == "SYNUSDT_60_300" and math.isfinite(row.predicted_price)
+    seen = spark.createDataFrame([("SYNUSDT", ws + 60_000, "SYNUSDT_60_300")], "pair string, ts_ms bigint, model_name string")
+    assert M.predict_latest(latest, registry, seen).count() == 0

@@ -56,3 +56,17 @@ def test_sentiment_table_uses_latest_answer(spark):
         "answer_id bigint, news_id bigint, answered_ms bigint, pos int, coin string, score int")
     got = sorted((r.coin, r.timestamp_ms, r.score) for r in N.news_sentiment(news, parsed).collect())
     assert got == [("BTC", 1000, -1), ("ETH", 1000, 1)]
+
+
+def test_keyword_scorer_reads_whole_text(spark):
+    # Posts made up for the test.
+    body = "filler " * 5000 + "the token hack led to a crash and a lawsuit"
+    posts = spark.createDataFrame(
+        [(1, "Coin surges to record high", "Analysts see a rally", 1000, [("btc", "Bitcoin")]),
+         (2, "Quiet day", body, 2000, [("eth", "Ethereum"), ("ETH ", "dup"), ("sol", "Solana")]),
+         (3, "  ", "surge surge", 3000, [("btc", "Bitcoin")]),
+         (4, "Flat news", "nothing to see", 4000, [("btc", "Bitcoin")])],
+        "id bigint, title string, description string, timestamp_ms bigint, "
+        "currencies array<struct<code string, title string>>")
+    got = sorted((r.id, r.coin, r.score) for r in N.score_news(posts).collect())
+    assert got == [(1, "BTC", 1), (2, "ETH", -1), (2, "SOL", -1)]
