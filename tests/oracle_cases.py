@@ -62,6 +62,7 @@ CASES = {
     "stage_health": (health.stage_health, None),
     "volume_per_pair": (health.volume_per_pair, ["pair"]),
     "stage_checks": (health.stage_checks, ["stage"]),
+    "health_status": (health.health_status, ["check"]),
     "time_features": (training.time_features, ["pair", "window_start_ms"]),
     "social_features": (training.social_features, ["pair", "window_start_ms"]),
     "target_lead": (training.target_lead, ["pair", "window_start_ms"]),

@@ -8,7 +8,7 @@ g AS (SELECT
         AND rsi_14 IS NOT NULL AND rsi_21 IS NOT NULL AND macd IS NOT NULL AND macd_signal IS NOT NULL
         AND macd_hist IS NOT NULL AND bb_upper IS NOT NULL AND bb_middle IS NOT NULL AND bb_lower IS NOT NULL
         AND stoch_k IS NOT NULL AND stoch_d IS NOT NULL AND atr_14 IS NOT NULL AND obv IS NOT NULL) / count(*) AS completeness,
-    0.0 AS latency_min
+    ((SELECT max(window_end_ms) FROM i) - max(window_end_ms)) / 60000.0 AS latency_min
   FROM i)
 SELECT 'records_per_hour' AS check, CAST(records_per_hour AS DOUBLE) AS value,
        CASE WHEN records_per_hour > 60 THEN 'ok' ELSE 'alert' END AS status FROM g UNION ALL
