@@ -62,3 +62,8 @@ def news_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.latest_sentiment(sentiment_table(spark, data_dir))
+
+
+def news_messages_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The news topic: one JSON message per post of the news table, key 'news'."""
+    return N.news_messages(news_table(spark, data_dir))

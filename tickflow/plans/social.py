@@ -61,3 +61,8 @@ def scan_social_horizon(spark: SparkSession, data_dir: str, coin: str = DEFAULT_
         rows = metrics.withColumn("_one", F.lit(1)).join(F.broadcast(newest), "_one")
         return S.scan_social_horizon(rows, coin, F.col("_now"), days)
     return S.scan_social_horizon(metrics, coin, now_ms, days)
+
+
+def social_messages_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics topic: one JSON message per metrics row, key 'coin:time'."""
+    return S.metric_messages(social_table(spark, data_dir))
