@@ -59,9 +59,9 @@ def mix_sources(
     sized = docs.withColumn("size", words).withColumns({
         "_source": F.coalesce("source", F.lit("")),
         "_none": F.col("source").isNull(),
-        # Steps of a tenth in size; the salt keeps each one small.
-        "_step": F.floor(F.log2(F.col("size") + 1) * 7).cast("int"),
-        "_salt": F.pmod(F.xxhash64("doc_id"), F.lit(32)).cast("int"),
+        # Steps of a hundredth in size; in a large corpus the salt keeps each one small.
+        "_step": F.floor(F.log2(F.col("size") + 1) * 64).cast("int"),
+        "_salt": F.pmod(F.xxhash64("doc_id"), F.lit(1 + docs.count() // 200_000)).cast("int"),
     })
     counts = sized.groupBy(*_KEY).agg(F.count("*").alias("_n"), F.sum("size").alias("_words"))
     sizes = counts.groupBy("_source", "_none").agg(F.sum("_words").alias("source_size"))

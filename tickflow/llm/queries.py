@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.language import label_languages, learn_languages
 from tickflow.llm.mixing import mix_sources
+from tickflow.llm.near_texts import near_duplicates
 from tickflow.llm.packing import pack_documents
 from tickflow.llm.pages import extract_main_text
 from tickflow.llm.rollup import commit_batch, count_tokens, current_counts, signed_changes, token_totals
@@ -61,3 +62,9 @@ def token_rollup(spark: SparkSession, folder: str) -> DataFrame:
     counts = count_tokens(table(spark, folder, "documents"))
     commit_batch(signed_changes(current_counts(spark, root), counts), root, "first delivery")
     return token_totals(spark, root)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles; the first of each is kept."""
+    groups = near_duplicates(table(spark, folder, "documents"), words=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
