@@ -190,8 +190,10 @@ def near_duplicates(
     of their union. Returns rows (doc_id, n_shingles, component_id), where
     ``component_id`` is the smallest id reachable by links. Letters A-Z count as
     lower case. Null and blank texts have no shingles and no links. Repeated rows
-    are in one group. Other columns of ``docs`` are ignored.
+    are in one group; rows without ``doc_id`` are left out. Other columns of
+    ``docs`` are ignored.
     """
+    docs = docs.where("doc_id is not null")
     sketches = stored(_sketches(docs, words), "sketches")
     full = sketches.where("n_shingles > 0")
     first = F.min_by(F.struct("hashes", "sketch"), "doc_id").alias("of")

@@ -10,6 +10,7 @@ from tickflow.llm.mixing import mix_sources
 from tickflow.llm.near_texts import near_duplicates
 from tickflow.llm.packing import pack_documents
 from tickflow.llm.pages import extract_main_text
+from tickflow.llm.repeats import remove_repeats
 from tickflow.llm.rollup import commit_batch, count_tokens, current_counts, signed_changes, token_totals
 from tickflow.llm.shared import table
 from tickflow.llm.toxicity import learn_toxicity, score_toxicity
@@ -68,3 +69,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles; the first of each is kept."""
     groups = near_duplicates(table(spark, folder, "documents"), words=3, percent=85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte passages of earlier ones."""
+    cleaned = remove_repeats(table(spark, folder, "documents"))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
