@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tickflow.llm.language import label_languages, learn_languages
 from tickflow.llm.mixing import mix_sources
 from tickflow.llm.near_texts import near_duplicates
+from tickflow.llm.near_vectors import near_duplicate_vectors
 from tickflow.llm.packing import pack_documents
 from tickflow.llm.pages import extract_main_text
 from tickflow.llm.repeats import remove_repeats
 from tickflow.llm.rollup import commit_batch, count_tokens, current_counts, signed_changes, token_totals
 from tickflow.llm.shared import table
 from tickflow.llm.toxicity import learn_toxicity, score_toxicity
+from tickflow.llm.vector_search import nearest
 from tickflow.session import run_folder
 
 
@@ -76,3 +78,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = remove_repeats(table(spark, folder, "documents"))
     digest = F.sha2("kept", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth vector."""
+    return nearest(table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.95 or more; the first of each is kept."""
+    groups = near_duplicate_vectors(table(spark, folder, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))

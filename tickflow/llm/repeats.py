@@ -139,14 +139,14 @@ def _among(values: np.ndarray, chosen) -> np.ndarray:
     return np.isin(values, chosen.values.to_numpy(zero_copy_only=False).view(np.uint64))
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, as_text: bool = False) -> DataFrame:
     """Remove every byte that a passage of ``length`` bytes covers which an earlier document has too.
 
     Texts are UTF-8 bytes, a null text has none, and ``doc_id`` sets the order.
     Passages are judged on the input and never cross documents. Returns the columns
-    of ``docs`` but ``text``, with ``kept`` (the bytes left, which may begin or end
-    within a character), ``n_bytes``, ``n_removed`` and ``n_spans`` (runs removed); columns
-    of these names are replaced. Rows with one ``doc_id`` count as one document and
+    of ``docs`` but ``text``, with ``kept`` (the bytes left; with ``as_text`` a string
+    without the characters that were cut in two), ``n_bytes``, ``n_removed`` and
+    ``n_spans`` (runs removed); columns of these names are replaced. Rows with one ``doc_id`` count as one document and
     don't take from each other; rows without one are left out. ``length`` is at least 24.
     """
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
@@ -191,7 +191,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 edges[starts] += 1
                 edges[starts + length] -= 1
             gone = np.cumsum(edges)[:-1] > 0
-            out["kept"].append(np.frombuffer(data, np.uint8)[~gone].tobytes() if gone.any() else data)
+            kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if gone.any() else data
+            out["kept"].append(kept.decode(errors="ignore") if as_text else kept)
             out["n_bytes"].append(len(data))
             out["n_removed"].append(int(gone.sum()))
             out["n_spans"].append(int((gone & ~np.append(False, gone[:-1])).sum()))
@@ -205,5 +206,5 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     found = texts.join(gathered(settled.where("not refine"), "whole"), "doc_id", "left")
     found = found.join(gathered(single, "single"), "doc_id", "left")
     rest = texts.schema["rest"].dataType.simpleString()
-    cleaned = map_batches(found, clean, f"rest {rest}, kept binary, n_bytes long, n_removed long, n_spans long")
+    cleaned = map_batches(found, clean, f"rest {rest}, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
     return cleaned.select("rest.*", *added)
