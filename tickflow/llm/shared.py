@@ -30,8 +30,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Size of what a worker handles at once.
+_BATCH_BYTES = 8 << 20
+
+
 def map_batches(df: DataFrame, function: Callable[[dict], dict], schema: str) -> DataFrame:
-    """Apply ``function`` to the columns of each Arrow batch of ``df``.
+    """Apply ``function`` to the columns of each Arrow batch of ``df``, of some MB or a single row.
 
     It gets a dict of Arrow arrays and returns a dict of columns (Arrow, NumPy
     or lists) in the order of ``schema``.
@@ -41,7 +45,7 @@ def map_batches(df: DataFrame, function: Callable[[dict], dict], schema: str) ->
     target = pa.schema([_arrow_field(f) for f in empty.schema])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             out = function({n: batch.column(i) for i, n in enumerate(batch.schema.names)})
             arrays = [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(out.values(), target)]
             yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, target)], schema=target)
@@ -49,6 +53,12 @@ def map_batches(df: DataFrame, function: Callable[[dict], dict], schema: str) ->
     return df.mapInArrow(run, empty.schema)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    rows = max(1, int(batch.num_rows * _BATCH_BYTES / max(1, batch.nbytes)))
+    for start in range(0, max(1, batch.num_rows), rows):
+        yield batch.slice(start, rows)
+
+
 def _arrow_field(field) -> pa.Field:
     from pyspark.sql.pandas.types import to_arrow_type
 
