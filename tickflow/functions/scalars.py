@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A decimal number as the trade service accepts it: optional sign, digits with an
 # optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 NAN = float("nan")
 
@@ -27,7 +27,7 @@ def parse_decimal_text(c: Column) -> Column:
     s = strip_ws(c)
     return (
         F.when(c.isNull() | (s == ""), F.lit(0.0))
-        .when(s.rlike(DECIMAL_PATTERN), s.cast("double"))
+        .when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
         .otherwise(F.lit(None).cast("double"))
     )
 

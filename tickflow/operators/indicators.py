@@ -50,7 +50,18 @@ class IndicatorConfig:
 
     @classmethod
     def from_dict(cls, conf: dict) -> "IndicatorConfig":
-        """Build from a mapping name -> {enabled, parameters...}."""
+        """Build from a mapping name -> {enabled, parameters...}.
+
+        The mapping may stand under the key ``indicators``, and ``stoch`` is short
+        for ``stochastic``. Any other unknown name is an error.
+        """
+        conf = {**{k: v for k, v in conf.items() if k != "indicators"}, **(conf.get("indicators") or {})}
+        if "stoch" in conf:
+            conf["stochastic"] = conf.pop("stoch")
+        unknown = conf.keys() - {"max_candles", "sma", "ema", "rsi", "macd", "bbands", "stochastic", "atr", "obv"}
+        if unknown:
+            raise ValueError(f"unknown indicators: {', '.join(sorted(unknown))}")
+
         def on(name):
             item = conf.get(name, {})
             return item.get("enabled", True)
@@ -265,7 +276,8 @@ def obv_all_time(candles: DataFrame) -> DataFrame:
         nan_if_null(F.col("close")).alias("_c"), nan_if_null(F.col("volume")).alias("_v"),
     )
     with_prev = previous_value(base, keys, "window_start_ms", "_c", span, "_pc")
-    step = F.when(~F.col("_has_prev"), F.col("_v")).otherwise(
+    opening = F.when(F.isnan("_c"), F.col("_c")).otherwise(F.col("_v"))
+    step = F.when(~F.col("_has_prev"), opening).otherwise(
         F.signum(F.col("_c") - F.col("_pc")) * F.col("_v")
     )
     summed = running_sum(with_prev.withColumn("_s", step), keys, "window_start_ms", "_s", span, "_obv")

@@ -39,7 +39,7 @@ def pair_check(pair):
     reason = (
         F.when(F.length(pair) == 0, F.lit("empty"))
         .when(F.octet_length(pair) > MAX_PAIR_BYTES, F.lit("too_long"))
-        .when(~pair.rlike(r"^[\p{L}\p{N}]+$"), F.lit("invalid_chars"))
+        .when(~pair.rlike(r"^[\p{L}\p{N}]+\z"), F.lit("invalid_chars"))
     )
     return [reason.isNull().alias("valid"), reason.alias("reason")]
 

@@ -53,7 +53,9 @@ def scan_social_horizon(spark: SparkSession, data_dir: str, coin: str = DEFAULT_
     newest time of all metrics. A missing source gives an empty frame."""
     try:
         metrics = social_table(spark, data_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # The source table does not exist (yet): no metrics.
         return S.scan_social_horizon(None, coin, 0, days, spark=spark)
     if now_ms is None:

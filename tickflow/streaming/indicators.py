@@ -1,122 +1,53 @@
-"""Streaming indicator job: the last ``max_candles`` candles per pair as keyed state.
+"""Streaming indicator job: keeps the indicator table equal to the batch one.
 
-Candle messages arrive in emission order. Per pair the state holds at most
-``max_candles`` candles ordered by window start, plus the count of candles
-evicted so far (which gives every held candle its index in the pair's
-history). A message replaces the held candle of its window when it is not
-older than it; a new window is inserted in order. A micro-batch is applied to
-a working copy (the held candles plus the batch's new windows), the kernel of
-the batch job runs once over it, rows are emitted for every touched window
-and every later one whose look-back is complete, and the stored state is
-trimmed back to the newest ``max_candles`` candles.
-
-A message for a window older than every held candle of a pair whose state
-has evicted candles cannot be placed (its predecessors are gone) and is
-ignored.
+Every micro-batch first joins the candle log. The indicators of a candle depend on
+it and on the ``max_candles - 1`` candles before it, so a message changes rows from
+its own window on to as many windows later. Only those rows are computed again,
+with the batch job's kernel, whether the message is new, late or a revision.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from tickflow.functions import indicator_kernel as kernel
-from tickflow.functions.scalars import finite_or_null
-from tickflow.operators.indicators import DEFAULT_CONFIG, IndicatorConfig
-from tickflow.session import ship_package
-
-STATE_SCHEMA = (
-    "ws array<bigint>, we array<bigint>, em array<bigint>, o array<double>, h array<double>, "
-    "l array<double>, c array<double>, v array<double>, close_nan array<boolean>, evicted bigint"
-)
-
-
-def _output_schema(config: IndicatorConfig) -> str:
-    cols = ", ".join(f"{n} double" for n in config.columns())
-    return ("pair string, window_start_ms bigint, window_end_ms bigint, candle_seconds int, "
-            f"open double, high double, low double, close double, volume double, close_nan boolean, {cols}")
-
-
-def _processor(config: IndicatorConfig, candle_seconds: int):
-    limit = config.max_candles
-    names = config.columns()
-
-    def process(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        (pair,) = key
-        # window start -> (end, emitted, open, high, low, close, volume, close is NaN)
-        held: dict[int, tuple] = {}
-        evicted = 0
-        if state.exists:
-            ws, we, em, o, h, lo, c, v, cn, evicted = state.get
-            held = {int(w): rec for w, rec in zip(ws, zip(we, em, o, h, lo, c, v, cn))}
-            evicted = int(evicted)
-        oldest = min(held) if held else None
-        incoming = pd.concat(list(batches), ignore_index=True).sort_values("emitted_ms", kind="stable")
-        touched: list[int] = []
-        for r in incoming.itertuples(index=False):
-            w = int(r.window_start_ms)
-            rec = (int(r.window_end_ms), int(r.emitted_ms), r.open, r.high, r.low, r.close, r.volume,
-                   bool(r.close_nan))
-            if w in held:
-                if rec[1] < held[w][1]:
-                    continue
-            elif evicted and oldest is not None and w < oldest:
-                continue
-            held[w] = rec
-            touched.append(w)
-        starts = np.array(sorted(held), dtype="int64")
-        if len(starts) == 0:
-            return
-        table = np.array([held[w][2:7] for w in starts], dtype="float64").reshape(len(starts), 5)
-        if touched:
-            index = evicted + np.arange(len(starts))
-            res = kernel.compute(table[:, 1], table[:, 2], table[:, 3], table[:, 4], index, config)
-            n = np.minimum(limit, index + 1)
-            emit = (starts >= min(touched)) & (n <= np.arange(len(starts)) + 1)
-            out = pd.DataFrame({
-                "pair": pair,
-                "window_start_ms": starts[emit],
-                "window_end_ms": np.array([held[w][0] for w in starts[emit]], dtype="int64"),
-                "candle_seconds": candle_seconds,
-                "open": table[emit, 0], "high": table[emit, 1], "low": table[emit, 2],
-                "close": table[emit, 3], "volume": table[emit, 4],
-                "close_nan": np.array([held[w][7] for w in starts[emit]], dtype=bool),
-            })
-            for name in names:
-                out[name] = res[name][emit]
-        keep = starts[-limit:]
-        evicted += len(starts) - len(keep)
-        recs = [held[int(w)] for w in keep]
-        state.update((
-            [int(w) for w in keep], [x[0] for x in recs], [x[1] for x in recs],
-            [float(x[2]) for x in recs], [float(x[3]) for x in recs], [float(x[4]) for x in recs],
-            [float(x[5]) for x in recs], [float(x[6]) for x in recs], [bool(x[7]) for x in recs], evicted,
-        ))
-        if touched and len(out):
-            yield out
-
-    return process
-
 
-def indicator_stream(candle_messages: DataFrame, config: IndicatorConfig = DEFAULT_CONFIG,
-                     candle_seconds: int = 60) -> DataFrame:
-    """Update-mode stream of indicator rows from a candle message stream."""
-    ship_package(candle_messages.sparkSession)
-    rows = candle_messages.filter(F.col("candle_seconds") == candle_seconds).select(
-        "pair", "window_start_ms", "window_end_ms", "emitted_ms", "open", "high", "low", "close", "volume",
-        F.coalesce(F.isnan("close"), F.lit(False)).alias("close_nan"),
-    )
-    out = rows.groupBy("pair").applyInPandasWithState(
-        _processor(config, candle_seconds), _output_schema(config), STATE_SCHEMA, "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    restored = F.when(F.col("close_nan"), F.lit(float("nan"))).otherwise(F.col("close")).alias("close")
-    cols = [c if c != "close" else restored for c in
-            ["pair", "window_start_ms", "window_end_ms", "candle_seconds", "open", "high", "low", "close", "volume"]]
-    nulls = [finite_or_null(F.col(n)).alias(n) for n in config.columns()]
-    return out.select(*cols, *nulls)
+from tickflow.operators.candles import final_candles
+from tickflow.operators.indicators import IndicatorConfig, technical_indicators
+
+
+def changed_rows(candles: DataFrame, messages: DataFrame, config: IndicatorConfig) -> DataFrame:
+    """Indicator rows of ``candles`` that may differ because of ``messages``."""
+    reach = config.max_candles - 1
+    keys = ["pair", "candle_seconds"]
+    span = messages.groupBy(*keys).agg(F.min("window_start_ms").alias("_first"), F.max("window_start_ms").alias("_last"))
+    rows = candles.join(span, keys)
+    start = F.col("window_start_ms")
+    order = Window.partitionBy(*keys)
+    earlier = rows.where(start < F.col("_first"))
+    earlier = earlier.withColumn("_n", F.row_number().over(order.orderBy(F.desc("window_start_ms"))))
+    later = rows.where(start > F.col("_last"))
+    later = later.withColumn("_n", F.row_number().over(order.orderBy("window_start_ms")))
+    inside = rows.where(start.between(F.col("_first"), F.col("_last"))).withColumn("_n", F.lit(0))
+    needed = earlier.unionByName(inside).unionByName(later).where(F.col("_n") <= reach)
+    computed = technical_indicators(needed.select(candles.columns), config)
+    # The earlier rows only serve as look-back.
+    return computed.join(span, keys).where(start >= F.col("_first")).select(computed.columns)
+
+
+def indicator_writer(
+    log: str, table: str, config: IndicatorConfig, candle_seconds: int = 60
+) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that adds candle messages to ``log`` and changed indicator rows to ``table``.
+
+    Both are written as folder ``batch=<id>``, which a retried batch replaces.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.where(F.col("candle_seconds") == candle_seconds).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        spark = batch.sparkSession
+        messages = spark.read.schema(batch.schema).parquet(f"{log}/batch={batch_id}")
+        candles = final_candles(spark.read.schema(batch.schema).parquet(log), candle_seconds)
+        changed_rows(candles, messages, config).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    return write
