@@ -24,17 +24,29 @@ def clean_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.clean_trades(read_table(spark, data_dir, "trade_feed"))
 
 
-def minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final one-minute candles of the candle message stream."""
+def minute_candles(spark: SparkSession, data_dir: str, pair: str | None = None) -> DataFrame:
+    """Final one-minute candles of the candle message stream, of all pairs or one."""
     use_utc(spark)
-    return C.final_candles(read_table(spark, data_dir, "candle_updates"), 60)
+    updates = read_table(spark, data_dir, "candle_updates")
+    if pair is not None:
+        updates = updates.filter(F.col("pair") == pair)
+    return C.final_candles(updates, 60)
+
+
+def indicators(spark: SparkSession, data_dir: str, pair: str | None = None, **only) -> DataFrame:
+    """Indicator rows for a job that reads them once, of all pairs or one.
+
+    ``only`` names the indicators to compute, with their settings; all if empty.
+    """
+    none = {"sma": (), "ema": (), "rsi": (), "macd": None, "bbands": None, "stochastic": None, "atr": None, "obv": False}
+    config = I.IndicatorConfig(**(none | only)) if only else I.DEFAULT_CONFIG
+    return I.technical_indicators(minute_candles(spark, data_dir, pair), config)
 
 
 def indicator_table(spark: SparkSession, data_dir: str,
                     config: I.IndicatorConfig = I.DEFAULT_CONFIG) -> DataFrame:
     """The indicator table over the final one-minute candles, written once to
-    the checkpoint folder so that every view and check reads it instead of
-    recomputing it."""
+    the checkpoint folder for jobs that read it several times."""
     return materialize(I.technical_indicators(minute_candles(spark, data_dir), config))
 
 
@@ -89,7 +101,7 @@ def union_live_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- indicators and views ----------------------------------------------------
 
 def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicator_table(spark, data_dir)
+    return indicators(spark, data_dir)
 
 
 def obv_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,53 +109,53 @@ def obv_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bb_width(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.bb_width(indicator_table(spark, data_dir))
+    return I.bb_width(indicators(spark, data_dir, bbands=I.DEFAULT_CONFIG.bbands))
 
 
 def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.latest_indicators(indicator_table(spark, data_dir))
+    return S.latest_indicators(indicators(spark, data_dir))
 
 
 def rsi_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.rsi_signals(indicator_table(spark, data_dir))
+    return S.rsi_signals(indicators(spark, data_dir))
 
 
 def macd_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.macd_signals(indicator_table(spark, data_dir))
+    return S.macd_signals(indicators(spark, data_dir))
 
 
 def bbands_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.bbands_position(indicator_table(spark, data_dir))
+    return S.bbands_position(indicators(spark, data_dir, bbands=I.DEFAULT_CONFIG.bbands))
 
 
 def trend_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.trend_analysis(indicator_table(spark, data_dir))
+    return S.trend_analysis(indicators(spark, data_dir))
 
 
 def market_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.market_signals(indicator_table(spark, data_dir))
+    return S.market_signals(indicators(spark, data_dir, sma=(7, 21), rsi=(14,), macd=I.DEFAULT_CONFIG.macd))
 
 
 def latest_rsi(spark: SparkSession, data_dir: str, pair: str = DEFAULT_PAIR) -> DataFrame:
-    return S.latest_rsi(indicator_table(spark, data_dir), pair)
+    return S.latest_rsi(indicators(spark, data_dir, pair, rsi=(14,)), pair)
 
 
 def latest_macd_hist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.latest_macd_hist(indicator_table(spark, data_dir))
+    return S.latest_macd_hist(indicators(spark, data_dir, macd=I.DEFAULT_CONFIG.macd))
 
 
 def series_candlestick(spark: SparkSession, data_dir: str, pair: str = DEFAULT_PAIR,
                        from_ms: int | None = None, to_ms: int | None = None) -> DataFrame:
-    return S.series_candlestick(indicator_table(spark, data_dir), pair, 60, from_ms, to_ms)
+    return S.series_candlestick(minute_candles(spark, data_dir, pair), pair, 60, from_ms, to_ms)
 
 
 def series_price_sma(spark: SparkSession, data_dir: str, pair: str = DEFAULT_PAIR,
                      from_ms: int | None = None, to_ms: int | None = None) -> DataFrame:
-    return S.series_price_sma(indicator_table(spark, data_dir), pair, 60, from_ms, to_ms)
+    return S.series_price_sma(indicators(spark, data_dir, pair, sma=(7, 21), ema=(7,)), pair, 60, from_ms, to_ms)
 
 
 def rsi_histogram(spark: SparkSession, data_dir: str, pair: str = DEFAULT_PAIR) -> DataFrame:
-    return S.rsi_histogram(indicator_table(spark, data_dir), pair)
+    return S.rsi_histogram(indicators(spark, data_dir, pair, rsi=(14,)), pair)
 
 
 def validate_pair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,11 +26,11 @@ def training_rows(spark: SparkSession, data_dir: str, extra: list[str] | None =
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.time_features(indicator_table(spark, data_dir))
+    return X.time_features(minute_candles(spark, data_dir))
 
 
 def social_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.social_features(indicator_table(spark, data_dir), social_table(spark, data_dir))
+    return X.social_features(minute_candles(spark, data_dir), social_table(spark, data_dir))
 
 
 def target_lead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,8 @@ def data_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    ind = indicator_table(spark, data_dir).select("pair", "window_start_ms", "close")
-    return X.target_lead(ind, HORIZON_SECONDS)
+    candles = minute_candles(spark, data_dir).select("pair", "window_start_ms", "close")
+    return X.target_lead(candles, HORIZON_SECONDS)
 
 
 def target_drift(spark: SparkSession, data_dir: str) -> DataFrame:
