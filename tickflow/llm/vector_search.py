@@ -28,12 +28,16 @@ _SURE = 2.1
 
 @dataclass
 class Index:
-    """Centres of the lists and the rotation, fitted on a sample; ``probes`` lists reach the recall aimed at."""
+    """Centres of the lists and the rotation, fitted on a sample; ``probes`` lists reach the recall aimed at.
+
+    ``known`` holds the sample itself: the best of it bound each query's distances.
+    """
 
     longest: float
     rotation: np.ndarray
     centres: np.ndarray
     probes: int
+    known: np.ndarray
 
     def place(self, rows: np.ndarray) -> np.ndarray:
         """Vectors to search, extended to equal length and rotated."""
@@ -45,13 +49,22 @@ class Index:
         """Queries, rotated alike."""
         return np.column_stack([unit(rows), np.zeros(len(rows))]) @ self.rotation
 
+    def limits(self, aimed: np.ndarray, k: int) -> np.ndarray:
+        """Distance within which each query has ``k`` vectors besides itself."""
+        if len(self.known) <= k:
+            return np.full(len(aimed), np.inf)
+        parts = [aimed[i : i + 256].astype(np.float32) @ self.known.T for i in range(0, len(aimed), 256)]
+        best = [-np.partition(-part, k, 1)[:, k] for part in parts]
+        return 2 - 2 * np.concatenate([np.zeros(0), *best])
+
 
 def fit_index(rows: np.ndarray, longest: float, lists: int, recall: float, k: int, seed: int = 7) -> Index:
     """Fit centres by k-means on a sample and measure how many lists a query must look into."""
     random = np.random.default_rng(seed)
     rotation = np.linalg.qr(random.standard_normal((rows.shape[1] + 1,) * 2))[0]
-    index = Index(longest, rotation, np.zeros((1, len(rotation))), 1)
+    index = Index(longest, rotation, np.zeros((1, len(rotation))), 1, np.zeros((0, len(rotation))))
     placed = index.place(rows)
+    index.known = placed.astype(np.float32)
     centres = placed[random.choice(len(placed), min(lists, len(placed)), replace=False)]
     for _ in range(8):
         home = (placed @ centres.T - (centres**2).sum(1) / 2).argmax(1)
@@ -69,29 +82,38 @@ def fit_index(rows: np.ndarray, longest: float, lists: int, recall: float, k: in
     return index
 
 
-def _scan(ids: np.ndarray, rows: np.ndarray, asking: np.ndarray, queries: np.ndarray, index: Index, k: int):
-    """The ``k`` best of ``rows`` for each query: positions of queries and rows, and scores."""
+def _scan(
+    ids: np.ndarray, rows: np.ndarray, asking: np.ndarray, queries: np.ndarray, limit: np.ndarray, index: Index, k: int
+):
+    """The ``k`` best of ``rows`` for each query: positions of queries and rows, and scores.
+
+    ``limit`` is a distance that each query's ``k`` nearest vectors don't exceed.
+    """
     placed, aimed = index.place(rows), index.aim(queries)
     width = placed.shape[1]
     own = asking[:, None] == ids
-    # The first vectors are measured in full and set each query's limit.
+    # The first vectors are measured in full and may lower the limits.
     first = 2 - 2 * aimed @ placed[: 8 * k].T
     first[own[:, : 8 * k]] = np.inf
-    limit = np.partition(first, min(k, first.shape[1]) - 1, 1)[:, min(k, first.shape[1]) - 1] if first.shape[1] >= k else np.full(len(aimed), np.inf)
-    limit = np.maximum(limit, 0) + 1e-9
+    if first.shape[1] >= k:
+        limit = np.minimum(limit, np.partition(first, k - 1, 1)[:, k - 1])
+    limit = np.maximum(limit, 0) + 1e-5  # distances of copies differ from 0 by rounding
     squares = lambda m, at: (m[:, at] ** 2).sum(1)
-    at = slice(0, _COLUMNS)
-    partial = squares(aimed, at)[:, None] + squares(placed, at) - 2 * aimed[:, at] @ placed[:, at].T
-    seen = min(_COLUMNS, width)
-    alive = ~own & (partial * width / seen <= (limit * (1 + _SURE / np.sqrt(seen)) ** 2)[:, None])
+    allowed = lambda: limit * ((1 + _SURE / np.sqrt(seen)) ** 2 if seen < width else 1 + 1e-6) * seen / width
+    alive, partial, seen = ~own, np.zeros(own.shape), 0
+    # While many candidates are left, a block of columns is read for all of them at once.
+    while seen < width and alive.mean() > 0.05:
+        at = slice(seen, seen + _COLUMNS)
+        partial += squares(aimed, at)[:, None] + squares(placed, at) - 2 * aimed[:, at] @ placed[:, at].T
+        seen = min(seen + _COLUMNS, width)
+        alive &= partial <= allowed()[:, None]
     q, v = np.nonzero(alive)
     partial = partial[q, v]
     while seen < width and len(q):
         at = slice(seen, seen + _COLUMNS)
         partial = partial + squares(aimed, at)[q] + squares(placed, at)[v] - 2 * np.einsum("ij,ij->i", aimed[q, at], placed[v, at])
         seen = min(seen + _COLUMNS, width)
-        slack = (1 + _SURE / np.sqrt(seen)) ** 2 if seen < width else 1 + 1e-6
-        alive = partial * width / seen <= limit[q] * slack
+        alive = partial <= allowed()[q]
         q, v, partial = q[alive], v[alive], partial[alive]
     score = np.einsum("ij,ij->i", queries[q], rows[v])
     order = np.lexsort((ids[v], -score, q))
@@ -133,11 +155,11 @@ def nearest(
         index, aimed = shared.value, shared.value.aim(matrix(batch["vector"], dimensions))
         near = np.argsort(-(aimed @ index.centres.T - (index.centres**2).sum(1) / 2), 1)[:, : index.probes]
         lists = pa.array(list(near.astype(np.int32)), pa.list_(pa.int32()))
-        return {"id": batch["id"], "vector": batch["vector"], "lists": lists}
+        return {"id": batch["id"], "vector": batch["vector"], "limit": index.limits(aimed, k), "lists": lists}
 
     held = stored(map_batches(rows, home, "id long, vector array<float>, list int"), "lists")
-    asked = map_batches(rows.where(queries), probe, "id long, vector array<float>, lists array<int>")
-    asked = stored(asked.select("id", "vector", F.explode("lists").alias("list")), "probes")
+    asked = map_batches(rows.where(queries), probe, "id long, vector array<float>, limit double, lists array<int>")
+    asked = stored(asked.select("id", "vector", "limit", F.explode("lists").alias("list")), "probes")
     # Lists and their queries meet in blocks, each block of one with each of the other.
     blocks = [df.groupBy("list").agg(F.ceil(F.count("*") / block).alias(n)) for df, n in ((held, "v"), (asked, "q"))]
     blocks = F.broadcast(blocks[0].join(blocks[1], "list"))  # a row per list, at most 4,096
@@ -150,7 +172,8 @@ def nearest(
         ids, asks = found["id"].to_numpy(), asking["id"].to_numpy()
         q, v, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
         if len(ids) and len(asks):
-            q, v, score = _scan(ids, matrix(found["vector"], dimensions), asks, matrix(asking["vector"], dimensions), shared.value, k)
+            rows, queries = matrix(found["vector"], dimensions), matrix(asking["vector"], dimensions)
+            q, v, score = _scan(ids, rows, asks, queries, asking["limit"].to_numpy(), shared.value, k)
         return pa.table({"query_id": asks[q], "vec_id": ids[v], "score": score})
 
     ship_package(spark)
