@@ -11,6 +11,8 @@ CASES = {
     "ohlcv_multi": (market.ohlcv_multi, ["pair", "window_start_ms", "candle_seconds"]),
     "ohlcv_rollup": (market.ohlcv_rollup, ["pair", "window_start_ms", "candle_seconds"]),
     "vwap": (market.vwap, ["pair", "window_start_ms", "candle_seconds"]),
+    "order_flow": (market.order_flow, ["pair", "window_start_ms"]),
+    "scan_horizon": (market.scan_horizon, ["window_start_ms"]),
     "candle_upsert": (market.candle_upsert, ["pair", "window_start_ms", "candle_seconds"]),
     "union_live_backfill": (market.union_live_backfill, ["pair", "window_start_ms", "candle_seconds"]),
     "validate_pair": (market.validate_pair, ["pair"]),

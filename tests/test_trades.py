@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickflow.operators import candles as C
 from tickflow.operators import trades as T
@@ -123,3 +124,11 @@ def test_prediction_table_and_csv_writers(spark, tmp_path):
     write_csv(table, str(tmp_path / "csv"))
     text = "".join(p.read_text() for p in (tmp_path / "csv").glob("*.csv"))
     assert text.splitlines()[0] == "pair,ts_ms,model_name,predicted_price,model_version,predicted_ts_ms"
+
+
+def test_fold_trades_applies_the_rule_in_trade_order(spark):
+    rows = [("A", None, 5.0, 1.0, 10, False, 3), ("A", 2, 7.0, 2.0, 10, True, 1), ("A", 1, 4.0, 1.0, 9, None, 9)]
+    trades = spark.createDataFrame(rows, "pair string, agg_id long, price double, quantity double, timestamp_ms long, "
+                                         "is_buyer_maker boolean, received_ms long")
+    digits = C.fold_trades(trades, F.lit(0.0), lambda value, trade: value * 10 + trade["price"]).collect()
+    assert [(r.pair, r.window_start_ms, r.value) for r in digits] == [("A", 0, 457.0)]

@@ -9,9 +9,9 @@ over its many windows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.scalars import window_start
@@ -105,6 +105,37 @@ def vwap(trades: DataFrame, candle_seconds: int = 60) -> DataFrame:
     )
 
 
+def order_flow(trades: DataFrame, candle_seconds: int = 60) -> DataFrame:
+    """Volume by the side that took the offer, and price moves, per pair and window.
+
+    Trades without a side count in neither volume. A window's trades are sorted
+    together, so no task holds more of a pair than one window.
+    """
+    keys = ["pair", "window_start_ms"]
+    windowed = trades.withColumn("window_start_ms", window_start(F.col("timestamp_ms"), candle_seconds * 1000))
+    before = F.lag("price").over(Window.partitionBy(*keys).orderBy(_trade_order()))
+    side = lambda sells: F.coalesce(F.sum(F.when(F.col("is_buyer_maker") == sells, F.col("quantity"))), F.lit(0.0))
+    flow = windowed.withColumn("_before", before).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        side(False).alias("buy_volume"),
+        side(True).alias("sell_volume"),
+        F.count(F.when(F.col("price") > F.col("_before"), 1)).alias("upticks"),
+        F.count(F.when(F.col("price") < F.col("_before"), 1)).alias("downticks"),
+    )
+    share = F.try_divide(F.col("buy_volume"), F.col("buy_volume") + F.col("sell_volume"))
+    return flow.select(*keys, "n_trades", "buy_volume", "sell_volume", share.alias("buy_share"), "upticks", "downticks")
+
+
+def fold_trades(trades: DataFrame, start: Column, update: Callable[[Column, Column], Column],
+                candle_seconds: int = 60) -> DataFrame:
+    """A caller's own figure per pair and window: ``update(value, trade)`` applied
+    trade by trade in trade order, from ``start``; column ``value``."""
+    windowed = trades.withColumn("window_start_ms", window_start(F.col("timestamp_ms"), candle_seconds * 1000))
+    trade = F.struct(_trade_order().alias("order"), "price", "quantity", "is_buyer_maker", "timestamp_ms")
+    gathered = windowed.groupBy("pair", "window_start_ms").agg(F.array_sort(F.collect_list(trade)).alias("_trades"))
+    return gathered.select("pair", "window_start_ms", F.aggregate("_trades", start, update).alias("value"))
+
+
 def candle_upsert(updates: DataFrame) -> DataFrame:
     """Converge candle messages into the candle table: last emitted message wins.
 

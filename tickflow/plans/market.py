@@ -33,6 +33,13 @@ def minute_candles(spark: SparkSession, data_dir: str, pair: str | None = None)
     return C.final_candles(updates, 60)
 
 
+def all_candles(spark: SparkSession, data_dir: str, candle_seconds: int = 60) -> DataFrame:
+    """Final candles of one timeframe from both feeds, those built from trades winning."""
+    use_utc(spark)
+    messages = C.final_candles(read_table(spark, data_dir, "candle_updates"), candle_seconds)
+    return C.union_live_backfill(messages, C.ohlcv(clean_trades(spark, data_dir), candle_seconds)).drop("origin")
+
+
 def indicators(spark: SparkSession, data_dir: str, pair: str | None = None, **only) -> DataFrame:
     """Indicator rows for a job that reads them once, of all pairs or one.
 
@@ -87,6 +94,10 @@ def vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.vwap(clean_trades(spark, data_dir), 60)
 
 
+def order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.order_flow(clean_trades(spark, data_dir), 60)
+
+
 def candle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return C.candle_upsert(read_table(spark, data_dir, "candle_updates"))
@@ -104,6 +115,19 @@ def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators(spark, data_dir)
 
 
+def scan_horizon(spark: SparkSession, data_dir: str, pair: str = DEFAULT_PAIR, candle_seconds: int = 60,
+                 days: int = 30, now_ms: int | None = None) -> DataFrame:
+    """One pair's indicator rows of the last ``days`` in time order, over the candles of both feeds.
+
+    ``now_ms`` defaults to the newest window of all pairs.
+    """
+    candles = all_candles(spark, data_dir, candle_seconds)
+    if now_ms is None:
+        now_ms = candles.agg(F.max("window_start_ms")).first()[0] or 0
+    rows = I.technical_indicators(candles.filter(F.col("pair") == pair))
+    return rows.filter(F.col("window_start_ms") > now_ms - days * 86_400_000).orderBy("window_start_ms")
+
+
 def obv_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.obv_all_time(minute_candles(spark, data_dir))
 

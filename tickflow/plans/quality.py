@@ -41,7 +41,9 @@ def outlier_removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.iqr_bounds(indicator_table(spark, data_dir), approx_accuracy=APPROX_ACCURACY)
+    """Approximate outlier bounds of every numeric column of the indicator table."""
+    table = indicator_table(spark, data_dir)
+    return Q.iqr_bounds(table, [c for c in table.columns if c != "pair"], approx_accuracy=APPROX_ACCURACY)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from tickflow.operators import drift as D
 from tickflow.operators import features as X
 from tickflow.operators import candles as C
-from tickflow.plans.market import clean_trades, indicator_table, minute_candles
+from tickflow.operators import indicators as I
+from tickflow.plans.market import all_candles, clean_trades, indicator_table, minute_candles
 from tickflow.plans.social import social_table
+from tickflow.session import materialize
 
 HORIZON_SECONDS = 300
 
 
 def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Indicator rows with time and social features and the target, uncleaned."""
-    return X.feature_frame(indicator_table(spark, data_dir), social_table(spark, data_dir),
+    """Indicator rows over the candles of both feeds with time and social features
+    and the target, uncleaned."""
+    rows = materialize(I.technical_indicators(all_candles(spark, data_dir)))
+    return X.feature_frame(rows, social_table(spark, data_dir),
                            HORIZON_SECONDS)
 
 
