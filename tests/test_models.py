@@ -36,7 +36,7 @@ def test_training_gate_and_registry(spark):
     assert r.model_mae is not None and math.isfinite(r.model_mae) and r.model_mae >= 0
     assert r.accepted == ((r.model_mae - r.baseline_mae) / r.baseline_mae <= 0.5)
     if r.accepted:
-        model, meta = M.load_registered(registry, "SYNUSDT_60_300")
+        model, meta = M.load_registered(spark, registry, "SYNUSDT_60_300")
         assert meta["features"] == TRAINING_FEATURES
     assert spark.read.parquet(f"{registry}/runs").count() == 1
 
@@ -74,7 +74,7 @@ def test_predict_latest_skips_seen_windows(spark):
     registry = tempfile.mkdtemp(prefix="registry-")
     frame = _frame(spark)
     M.train_models(frame, "huber", registry=registry)
-    if M.load_registered(registry, "SYNUSDT_60_300") is None:
+    if M.load_registered(spark, registry, "SYNUSDT_60_300") is None:
         pytest.skip("model not accepted on this sample")
     latest = frame.orderBy(F.col("window_start_ms").desc()).limit(1).drop("target", "split")
     ws = latest.first().window_start_ms

@@ -52,21 +52,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/tickflow/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can create local folders."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a folder when the path is on the local file system."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 _SHIPPED_KEY = "tickflow.pyfiles"
 
 
