@@ -115,6 +115,10 @@ def _scan(
         seen = min(seen + _COLUMNS, width)
         alive = partial <= allowed()[q]
         q, v, partial = q[alive], v[alive], partial[alive]
+    # The best of those measured in full stay, so that a query never ends with too few.
+    sure = np.argsort(first, 1)[:, :k]
+    kept = (np.arange(len(first))[:, None] * len(rows) + sure)[np.isfinite(np.take_along_axis(first, sure, 1))]
+    q, v = np.divmod(np.union1d(q * len(rows) + v, kept), len(rows))
     score = np.einsum("ij,ij->i", queries[q], rows[v])
     order = np.lexsort((ids[v], -score, q))
     q, v, score = q[order], v[order], score[order]
