@@ -153,20 +153,16 @@ def pack_documents(
     starts = runs[:, 0] << 48 | runs[:, 1]
     plan = docs.sparkSession.sparkContext.broadcast((keys, before, runs, starts))
 
-    names = pieces.columns
-
-    def locate(batch: dict) -> dict:
+    # Only these three numbers go to Python and back; the token ids stay where they are.
+    @F.arrow_udf("sequence_id long, offset long")
+    def locate(length: pa.Array, chunk: pa.Array, rank: pa.Array) -> pa.Array:
         keys, before, runs, starts = plan.value
-        length, chunk, rank = (batch[n].to_numpy() for n in ("length", "chunk", "rank"))
-        if len(length):
-            rank = rank - 1 + before[np.searchsorted(keys, length << 32 | chunk)]
-            _, at, per, sequence, offset = runs[np.searchsorted(starts, length << 48 | rank, "right") - 1].T
-            sequence, offset = sequence + (rank - at) // per, offset + (rank - at) % per * length
-        else:
-            sequence = offset = length
-        return {n: batch[n] for n in names} | {"sequence_id": sequence, "offset": offset}
+        length, chunk, rank = (column.to_numpy(zero_copy_only=False) for column in (length, chunk, rank))
+        rank = rank - 1 + before[np.searchsorted(keys, length << 32 | chunk)]
+        _, at, per, sequence, offset = runs[np.searchsorted(starts, length << 48 | rank, "right") - 1].T
+        sequence, offset = sequence + (rank - at) // per, offset + (rank - at) % per * length
+        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], ["sequence_id", "offset"])
 
     order = Window.partitionBy("length", "chunk").orderBy("doc_id", "piece", "ids_crc32")
     ranked = chunked.withColumn("rank", F.row_number().over(order).cast("long"))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return map_batches(ranked, locate, f"{schema}, sequence_id long, offset long")
+    return ranked.withColumn("place", locate("length", "chunk", "rank")).select(*pieces.columns, "place.*")
