@@ -75,6 +75,9 @@ CASES = {
     "backtest_baseline": (training.backtest_baseline, ["pair"]),
     "data_drift": (training.data_drift, ["pair", "feature"]),
     "target_drift": (training.target_drift, ["pair"]),
+    "strategy_backtest": (market.strategy_backtest, ["pair"]),
+    "conformal_intervals": (predictions.conformal_intervals, ["pair", "ts_ms", "model_name"]),
+    "retrain_check": (training.retrain_check, ["pair"]),
     "drift_report": (training.drift_report, ["pair", "feature"]),
 }
 

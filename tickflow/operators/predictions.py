@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.scalars import is_finite
-from tickflow.operators.keys import first_by_key, latest_by_key
+from tickflow.operators.drift import halves
+from tickflow.operators.keys import first_by_key, latest_by_key, running_max, running_sum
 from tickflow.schemas import PREDICTION_COLUMNS, PREDICTION_KEY
 
 DAY_MS = 86_400_000
@@ -133,3 +134,48 @@ def prediction_band(table: DataFrame, z: float = BAND_Z) -> DataFrame:
         (F.col("mean") - F.lit(z) * F.col("std")).alias("lower"),
         (F.col("mean") + F.lit(z) * F.col("std")).alias("upper"),
     )
+
+
+def realised_prices(table: DataFrame, candles: DataFrame) -> DataFrame:
+    """Predictions with a finite price and the latest close known at the time they are for.
+
+    Both sides are put in one sequence per pair, and the last candle is carried
+    forward in day chunks, so no task holds a pair's whole history.
+    """
+    preds = table.filter(is_finite(F.col("predicted_price")))
+    ends = candles.select("pair", F.col("window_end_ms").alias("predicted_ts_ms"),
+                          F.struct("window_end_ms", "close").alias("_candle"))
+    times = preds.select("pair", "predicted_ts_ms").distinct().withColumn("_asked", F.lit(1))
+    both = times.unionByName(ends, allowMissingColumns=True).groupBy("pair", "predicted_ts_ms").agg(
+        F.max("_asked").alias("_asked"), F.max("_candle").alias("_candle"))
+    known = running_max(both, "pair", "predicted_ts_ms", "_candle", DAY_MS, "_known")
+    known = known.filter("_asked = 1 and _known is not null")
+    return preds.join(known.select("pair", "predicted_ts_ms", F.col("_known.close").alias("realised")),
+                      ["pair", "predicted_ts_ms"])
+
+
+def conformal_intervals(realised: DataFrame) -> DataFrame:
+    """A 90 % interval around each newer prediction from the same model's earlier errors.
+
+    The earlier half of a pair's and model's predictions calibrates: the radius is
+    the error that nine tenths of them don't exceed, with one more counted as
+    exceeding; without enough of them it is null.
+    """
+    model = ["pair", "model_name"]
+    error = F.abs(F.col("predicted_price") - F.col("realised"))
+    tagged = halves(realised.withColumn("error", error), model, "ts_ms")
+    earlier = tagged.filter(F.col("sample") == "reference")
+    counted = earlier.groupBy(*model, "error").agg(F.count(F.lit(1)).alias("_n"))
+    # Errors are ranked in chunks of like size.
+    size = F.floor(F.log2(F.col("error") + F.lit(1e-300)) * 16)
+    ranked = running_sum(counted, model, "error", "_n", size, "_upto")
+    sizes = earlier.groupBy(*model).agg(F.count(F.lit(1)).alias("n_calibration"))
+    rank = F.ceil(F.lit(9) * (F.col("n_calibration") + 1) / 10)
+    radii = ranked.join(sizes, model).groupBy(*model, "n_calibration").agg(
+        F.min(F.when(F.col("_upto") >= rank, F.col("error"))).alias("radius"))
+    rows = tagged.filter(F.col("sample") == "current").join(radii, model, "left")
+    price, radius = F.col("predicted_price"), F.col("radius")
+    return rows.select(
+        "pair", "ts_ms", "model_name", "predicted_price", "realised",
+        F.coalesce("n_calibration", F.lit(0)).alias("n_calibration"), "radius",
+        (price - radius).alias("lower"), (price + radius).alias("upper"), (F.col("error") <= radius).alias("covered"))

@@ -9,8 +9,9 @@ from tickflow.operators import candles as C
 from tickflow.operators import indicators as I
 from tickflow.operators import predictions as P
 from tickflow.operators import signals as S
+from tickflow.operators import strategy as Y
 from tickflow.operators import trades as T
-from tickflow.session import materialize, use_utc
+from tickflow.session import materialize, run_folder, use_utc
 from tickflow.sources.tables import read_table
 
 DEFAULT_PAIR = "ORBXUSDT"
@@ -148,6 +149,18 @@ def macd_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.macd_signals(indicators(spark, data_dir))
 
 
+def strategy_backtest(spark: SparkSession, data_dir: str, trades_path: str | None = None) -> DataFrame:
+    """Results of trading each pair by its MACD trend.
+
+    The list of trades is written to ``trades_path``, or to a new folder under the checkpoint folder.
+    """
+    signals = materialize(S.macd_signals(indicators(spark, data_dir, macd=I.DEFAULT_CONFIG.macd)))
+    trades = Y.trend_trades(signals)
+    path = trades_path or run_folder(spark, "strategy_trades")
+    trades.write.parquet(path)
+    return Y.strategy_results(signals, spark.read.schema(trades.schema).parquet(path))
+
+
 def bbands_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.bbands_position(indicators(spark, data_dir, bbands=I.DEFAULT_CONFIG.bbands))
 

@@ -57,3 +57,8 @@ def prediction_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.performance(matched_predictions(spark, data_dir))
+
+
+def conformal_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    candles = C.ohlcv(clean_trades(spark, data_dir), 60)
+    return P.conformal_intervals(P.realised_prices(prediction_table(spark, data_dir), candles))

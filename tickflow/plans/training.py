@@ -9,7 +9,9 @@ from tickflow.operators import drift as D
 from tickflow.operators import features as X
 from tickflow.operators import candles as C
 from tickflow.operators import indicators as I
+from tickflow.operators import predictions as P
 from tickflow.plans.market import all_candles, clean_trades, indicator_table, minute_candles
+from tickflow.plans.predictions import matched_predictions
 from tickflow.plans.social import social_table
 from tickflow.session import materialize
 
@@ -76,3 +78,10 @@ def target_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.drift_report(data_drift(spark, data_dir), target_drift(spark, data_dir))
+
+
+def retrain_check(spark: SparkSession, data_dir: str, baseline: DataFrame | None = None) -> DataFrame:
+    """Drift and errors of every pair's five-minute model, and whether to train it again."""
+    matched = matched_predictions(spark, data_dir)
+    matched = matched.filter(F.col("model_name") == P.model_name(F.col("pair"), 60, HORIZON_SECONDS))
+    return D.retrain_check(data_drift(spark, data_dir), target_drift(spark, data_dir), matched, baseline)
