@@ -112,3 +112,13 @@ def test_exact_quantiles_equal_numpy(spark, n):
     assert got["n"] == n
     for p in (0.25, 0.75):
         assert got[p] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
+
+
+def test_quantiles_of_a_column_that_mostly_holds_one_value(spark):
+    from tickflow.operators.quantiles import exact_quantiles
+
+    values = [0.0] * 700 + [float(i) for i in range(1, 302)]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
+    got = exact_quantiles(rows, ["x"], [0.25, 0.7, 0.75])["x"]
+    assert got["n"] == 1001
+    assert [got[p] for p in (0.25, 0.7, 0.75)] == [0.0, 1.0, 51.0]

@@ -8,8 +8,9 @@ value->count map of the whole column in one task; here instead:
    target (``percentile_approx``, rank error about n / accuracy), a bracket
    that contains the target ranks;
 2. one aggregate counts the values below each bracket;
-3. only the values inside the brackets (a few per mille of the data) are
-   ranked, by a window per (column, quantile), and the two target ranks read.
+3. only the distinct values inside the brackets are ranked, with their counts, by
+   a window per (column, quantile), and the two target ranks read. A value that
+   many rows share is one row there.
 
 If a bracket misses its ranks (it cannot with the chosen margin, but the
 check is cheap) the column falls back to ``percentile``.
@@ -65,10 +66,12 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> di
         F.count(F.when((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")), 1)).alias("inside"),
     )
     inside = joined.filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-    ranked = inside.join(below, ["column", "q"]).withColumn(
-        "rank", F.col("below") + F.row_number().over(Window.partitionBy("column", "q").orderBy("value")) - 1)
-    picked = ranked.filter((F.col("rank") == F.col("r0")) | (F.col("rank") == F.col("r0") + 1)).select(
-        "column", "q", "rank", "value", "r0", "frac").collect()
+    counted = inside.groupBy("column", "q", "r0", "value").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("column", "q").orderBy("value"))
+    ranked = counted.join(below, ["column", "q"]).withColumn("end", F.col("below") + upto)
+    wanted = ranked.withColumn("rank", F.explode(F.array("r0", F.col("r0") + 1)))
+    picked = wanted.filter((F.col("rank") < F.col("end")) & (F.col("rank") >= F.col("end") - F.col("n"))).select(
+        "column", "q", "rank", "value", "r0").collect()
     checks = {(r.column, r.q): (r.below, r.inside) for r in below.collect()}
     values: dict[tuple, dict] = {}
     for r in picked:

@@ -22,6 +22,9 @@ def stream_table(
     spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Read a raw table (a file, a folder of files or a glob) as a stream."""
+    if not any(c in path for c in "*?[{"):
+        # Spark streams a single file only where a pattern names it.
+        path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(RAW_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
