@@ -89,6 +89,23 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert len(set(group.values())) < len(group)
 
 
+def template(own: list[str], words: int = 500) -> str:
+    return " ".join([*(f"t{i}" for i in range(words - len(own))), *own])
+
+
+def test_pairs_within_a_crowded_template(spark):
+    # Texts of one template at 0.75, pairs of them at 0.88; each word is a shingle.
+    rows = []
+    for i in range(2_000):
+        own = [f"p{i // 2}w{j}" for j in range(71)]
+        if i % 2:
+            own[:32] = [f"q{i}w{j}" for j in range(32)]
+        rows.append((i, template(own)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, words=1, percent=85).collect()}
+    assert sum(found[i] == i - i % 2 for i in found) >= 0.998 * len(rows)
+
+
 def test_repeats_equal_all_passages(docs):
     found = {r.doc_id: r for r in remove_repeats(docs).collect()}
     seen, removed = {}, 0

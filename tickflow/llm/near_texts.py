@@ -6,15 +6,16 @@ minwise hash of its set, chosen at random for that node, so similar sets tend to
 stay together. Nodes with few members are compared exhaustively on sketches,
 larger ones branch on. Candidate links are confirmed on the full sets.
 
-With a similarity of 0.85 a pair shares a node of depth three with a chance of
-0.61 in each tree, so ten trees miss it with a chance below 0.0001. Members of a
-node that stays large at the last depth are nearly all alike; they are compared in
-random blocks, other ones in each tree, and hang together by many links.
+A node whose members stay together on the way down, as texts of one template do,
+doesn't branch; its members are compared too, block by block. How many trees a set
+goes down depends on how deep its leaves lie, so that a pair at the limit meets in
+one of them with the chance asked for.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,14 @@ from pyspark.sql import functions as F
 from tickflow.llm.letters import mixed
 from tickflow.llm.shared import components, map_batches, slices, stored
 
-_HASHES = 32
+_HASHES = 128
 _BINS = 256
-_DEPTHS = (3, 5, 8, 12)
+_DEPTHS = (3, 5, 8)
+_BLOCK = 2_048
 _FACTORS = mixed(np.arange(1, _HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+#: Four signs for each value of a sketch, so that a product of matrices counts equal ones.
+_SIGNS = np.random.default_rng(1).choice(np.array([-0.5, 0.5], np.float32), (256, 4))
+_SIGNS[0] = 0
 _UPPER = np.arange(256, dtype=np.uint8)
 _UPPER[65:91] += 32
 
@@ -83,7 +88,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                     continue
                 keys.append(np.array([mixed(members).sum(), mixed(~members).sum()]).tobytes())
                 least = (members[:, None] * _FACTORS).min(0)
-                hashes.append((least >> np.uint64(32)).astype("<u4").tobytes())
+                hashes.append((least >> np.uint64(40)).astype("<u2").tobytes())
                 first = np.searchsorted(members, edges)
                 value = (mixed(members[np.minimum(first[:-1], len(members) - 1)]) % np.uint64(255) + np.uint64(1)).astype(np.uint8)
                 bins.append(np.where(first[1:] > first[:-1], value, 0).astype(np.uint8).tobytes())
@@ -94,74 +99,124 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     return map_batches(docs.select(*columns), sketch, schema)
 
 
-def _paths(classes: DataFrame, trees: int) -> DataFrame:
+def _trees(depth: int, least: float, recall: float) -> int:
+    """Trees in which two sets of similarity ``least`` share a node of ``depth`` at least once with a chance of ``recall``."""
+    equal = np.arange(_HASHES + 1)
+    chance = np.array([comb(_HASHES, int(m)) * least**m * (1 - least) ** (_HASHES - m) for m in equal])
+    apart = 1 - (equal / _HASHES) ** depth
+    trees = 1
+    while chance @ apart**trees > 1 - recall:
+        trees += 1
+    return trees
+
+
+def _paths(classes: DataFrame, trees: range) -> DataFrame:
     """The nodes each class passes in every tree: one row per tree, a column per depth."""
 
     def walk(batch: dict) -> dict:
         ids = batch["id"].to_numpy()
-        least = np.frombuffer(b"".join(batch["hashes"].to_pylist()), "<u4").reshape(-1, _HASHES)
-        node = np.repeat(mixed(np.arange(1, trees + 1, dtype=np.uint64))[None], len(ids), 0)
+        least = np.frombuffer(b"".join(batch["hashes"].to_pylist()), "<u2").reshape(-1, _HASHES)
+        node = np.repeat(mixed(np.array(trees, np.uint64) + np.uint64(1))[None], len(ids), 0)
         nodes = {}
         for depth in range(1, max(_DEPTHS) + 1):
             chosen = (node % np.uint64(_HASHES)).astype(np.int64)
             node = mixed(node + mixed(np.take_along_axis(least, chosen, 1).astype(np.uint64)) + np.uint64(depth))
             if depth in _DEPTHS:
                 nodes[f"node{depth}"] = node.ravel().view(np.int64)
-        return {"id": np.repeat(ids, trees)} | nodes
+        return {"id": np.repeat(ids, len(trees))} | nodes
 
     return map_batches(classes.select("id", "hashes"), walk, "id long, " + ", ".join(f"node{d} long" for d in _DEPTHS))
 
 
-def _leaves(paths: DataFrame, few: int) -> DataFrame:
-    """The node of each path at which it has ``few`` members or less: rows (node, id).
+def _leaves(paths: DataFrame, few: int, least: float) -> DataFrame:
+    """Where each path ends: rows (node, id, depth, n), ``n`` being the node's members.
 
-    Nodes with one member are left out.
+    That is at a node with ``few`` members or less, or one whose members stay
+    together further down half as often as similar ones do, so that branching would
+    part more links than it saves comparisons. Nodes with one member are left out.
     """
     leaves = []
-    for depth in _DEPTHS:
+    for depth, deeper in zip(_DEPTHS, (*_DEPTHS[1:], None)):
         node = f"node{depth}"
-        sizes = paths.groupBy(node).agg(F.count("*").alias("n")).where("n > 1")
-        sized = paths.drop("n").join(sizes, node)
-        leaves.append(sized.where(F.col("n") <= few).select(F.col(node).alias("node"), "id"))
-        paths = sized.where(F.col("n") > few)
-    block = F.pmod(F.xxhash64("id", node), F.ceil(F.col("n") / few))
-    leaves.append(paths.select(F.xxhash64(node, block).alias("node"), "id"))
+        below = paths.groupBy(node, f"node{deeper}" if deeper else F.lit(0).alias("all")).agg(F.count("*").alias("n"))
+        sizes = below.groupBy(node).agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("together")).where("n > 1")
+        stay = least ** (deeper - depth) / 2 if deeper else 0.0
+        ends = (F.col("n") <= few) | (F.col("together") >= stay * F.col("n") * F.col("n"))
+        sized = paths.join(sizes.withColumn("ends", ends), node)
+        leaves.append(sized.where("ends").select(F.col(node).alias("node"), "id", F.lit(depth).alias("depth"), "n"))
+        paths = sized.where("not ends").select(paths.columns)
     return reduce(DataFrame.unionByName, leaves)
 
 
-def _forest(sketches: np.ndarray, least: float) -> list[tuple[int, int, float]]:
-    """Links of the most similar members that join all those of estimated similarity ``least`` or more."""
-    same = np.zeros((len(sketches),) * 2)
-    either = np.zeros_like(same)
-    for i, row in enumerate(sketches):
-        either[i] = ((row > 0) | (sketches > 0)).sum(1)
-        same[i] = ((row == sketches) & (row > 0)).sum(1)
-    likeness = np.triu(same / either, 1)
-    a, b = np.nonzero(likeness >= least)
-    links, root = [], list(range(len(sketches)))
-    for i in np.argsort(-likeness[a, b], kind="stable"):
-        if root[a[i]] != root[b[i]]:
-            links.append((a[i], b[i], likeness[a[i], b[i]]))
-            old, new = root[b[i]], root[a[i]]
-            root = [new if r == old else r for r in root]
-    return links
-
-
-def _candidates(leaves: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """Candidate links (a, b, likeness) from exhaustive comparison within each leaf."""
-    members = leaves.join(classes.select("id", "sketch"), "id")
-    nodes = members.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("id", "sketch"))).alias("members"))
+def _all_leaves(classes: DataFrame, few: int, least: float, recall: float) -> DataFrame:
+    """The leaves of as many trees as each class needs: those with deeper leaves go down more."""
+    done, parts, left = 0, [], classes.select("id", "hashes")
+    for depth in _DEPTHS:
+        trees = _trees(depth, least, recall)
+        parts.append(stored(_leaves(stored(_paths(left, range(done, trees)), "paths"), few, least), "leaves"))
+        deeper = reduce(DataFrame.unionByName, parts).where(F.col("depth") > depth).select("id").distinct()
+        if not deeper.head():
+            break
+        done, left = trees, stored(left.join(deeper, "id", "left_semi"), "deeper")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _cells(leaves: DataFrame) -> DataFrame:
+    """Rows (cell, id) such that any two members of a leaf share a cell of about two blocks at most."""
+    blocks = F.when(F.col("n") <= 2 * _BLOCK, 1).otherwise(F.ceil(F.col("n") / _BLOCK)).cast("long")
+    cut = leaves.select("node", "id", blocks.alias("blocks")).withColumn("own", F.pmod(F.xxhash64("id", "node"), "blocks"))
+    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cut = cut.where("blocks = 1 or own <> other")
+    return cut.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "id")
+
+
+def _likeness(sketches: np.ndarray) -> np.ndarray:
+    """Estimated similarity of all pairs."""
+    signs = _SIGNS[sketches].reshape(len(sketches), -1)
+    full = (sketches > 0).astype(np.float32)
+    either = full @ -full.T
+    either += full.sum(1)
+    either += full.sum(1)[:, None]
+    return signs @ signs.T / either
+
+
+def _forest(likeness: np.ndarray, least: float, group: np.ndarray) -> tuple[list[tuple[int, int, float]], np.ndarray]:
+    """Links of the most similar members that join all groups with a likeness of ``least`` or more, and the groups then.
+
+    In each round every group takes its best link to another one.
+    """
+    links, group = [], group.copy()
+    best, value = np.zeros(len(group), int), np.zeros(len(group))
+    while True:
+        for at in range(0, len(group), 512):
+            rows = np.where(group[at : at + 512, None] == group, -1, likeness[at : at + 512])
+            best[at : at + 512], value[at : at + 512] = rows.argmax(1), rows.max(1)
+        order = np.argsort(-value, kind="stable")
+        order = order[value[order] >= least]
+        if not len(order):
+            return links, group
+        for i in order[np.sort(np.unique(group[order], return_index=True)[1])]:
+            if group[i] != group[best[i]]:
+                links.append((i, best[i], value[i]))
+                group[group == group[i]] = group[best[i]]
+
+
+def _candidates(cells: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """Candidate links (a, b, likeness) from exhaustive comparison within each cell."""
+    members = cells.join(classes.select("id", "sketch"), "id")
+    nodes = members.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("id", "sketch"))).alias("members"))
+    nodes = nodes.where(F.size("members") > 1)
     nodes = nodes.select(F.col("members.id").alias("ids"), F.array_join(F.transform("members.sketch", F.hex), "").alias("sketches"))
 
     def compare(batch: dict) -> dict:
         a, b, likeness = [], [], []
         for ids, sketches in zip(batch["ids"].to_pylist(), batch["sketches"].to_pylist()):
             rows = np.frombuffer(bytes.fromhex(sketches), np.uint8).reshape(-1, _BINS)
-            for i, j, value in _forest(rows, least):
-                a.append(ids[i]), b.append(ids[j]), likeness.append(value)
+            for i, j, value in _forest(_likeness(rows), least, np.arange(len(ids)))[0]:
+                a.append(min(ids[i], ids[j])), b.append(max(ids[i], ids[j])), likeness.append(value)
         return {"a": a, "b": b, "likeness": likeness}
 
-    return map_batches(nodes, compare, "a long, b long, likeness double").distinct()
+    return map_batches(nodes, compare, "a long, b long, likeness double").dropDuplicates(["a", "b"])
 
 
 def _confirmed(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -182,12 +237,13 @@ def _confirmed(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, words: int = 5, percent: int = 80, trees: int = 10, few: int = 64
+    docs: DataFrame, words: int = 5, percent: int = 80, recall: float = 0.999, few: int = 256
 ) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles are similar.
 
     Two documents are linked if their intersection is at least ``percent`` percent
-    of their union. Returns rows (doc_id, n_shingles, component_id), where
+    of their union; of the links just at that limit, a share of ``recall`` is looked
+    at, of closer ones more. Returns rows (doc_id, n_shingles, component_id), where
     ``component_id`` is the smallest id reachable by links. Letters A-Z count as
     lower case. Null and blank texts have no shingles and no links. Repeated rows
     are in one group; rows without ``doc_id`` are left out. Other columns of
@@ -198,9 +254,9 @@ def near_duplicates(
     full = sketches.where("n_shingles > 0")
     first = F.min_by(F.struct("hashes", "sketch"), "doc_id").alias("of")
     classes = stored(full.groupBy("set_key").agg(F.min("doc_id").alias("id"), first).select("set_key", "id", "of.*"), "classes")
-    leaves = _leaves(stored(_paths(classes, trees), "paths"), few)
+    cells = _cells(_all_leaves(classes, few, percent / 100, recall))
     # Four standard errors of the sketches' estimate below the limit.
-    links = stored(_candidates(leaves, classes, percent / 100 - 0.1), "candidates")
+    links = stored(_candidates(cells, classes, percent / 100 - 0.1), "candidates")
 
     ends = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
 
