@@ -106,6 +106,19 @@ def test_pairs_within_a_crowded_template(spark):
     assert sum(found[i] == i - i % 2 for i in found) >= 0.998 * len(rows)
 
 
+def test_links_just_above_the_limit_among_others_just_below(spark):
+    # Pairs at 0.855, all others at 0.832.
+    rows = []
+    for i in range(60):
+        own = [f"p{i // 2}w{j}" for j in range(46)]
+        if i % 2:
+            own[:39] = [f"q{i}w{j}" for j in range(39)]
+        rows.append((i, template(own)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, words=1, percent=85).collect()}
+    assert found == {i: i - i % 2 for i in range(60)}
+
+
 def test_repeats_equal_all_passages(docs):
     found = {r.doc_id: r for r in remove_repeats(docs).collect()}
     seen, removed = {}, 0

@@ -4,7 +4,8 @@ A document is its set of word shingles. Equal sets are one class from the start.
 The classes then go down several independent trees: a node sends each on by one
 minwise hash of its set, chosen at random for that node, so similar sets tend to
 stay together. Nodes with few members are compared exhaustively on sketches,
-larger ones branch on. Candidate links are confirmed on the full sets.
+larger ones branch on. Candidate links are confirmed on the full sets; where one is
+refused, all that it would have joined are compared on their full sets.
 
 A node whose members stay together on the way down, as texts of one template do,
 doesn't branch; its members are compared too, block by block. How many trees a set
@@ -202,21 +203,24 @@ def _forest(likeness: np.ndarray, least: float, group: np.ndarray) -> tuple[list
 
 
 def _candidates(cells: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """Candidate links (a, b, likeness) from exhaustive comparison within each cell."""
+    """Candidate links (cell, part, a, b, likeness) from exhaustive comparison within each cell.
+
+    They join all that may be similar; members of a cell so joined are a ``part``.
+    """
     members = cells.join(classes.select("id", "sketch"), "id")
     nodes = members.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("id", "sketch"))).alias("members"))
     nodes = nodes.where(F.size("members") > 1)
-    nodes = nodes.select(F.col("members.id").alias("ids"), F.array_join(F.transform("members.sketch", F.hex), "").alias("sketches"))
+    nodes = nodes.select("cell", F.col("members.id").alias("ids"), F.array_join(F.transform("members.sketch", F.hex), "").alias("sketches"))
 
     def compare(batch: dict) -> dict:
-        a, b, likeness = [], [], []
-        for ids, sketches in zip(batch["ids"].to_pylist(), batch["sketches"].to_pylist()):
+        found = []
+        for cell, ids, sketches in zip(*(batch[n].to_pylist() for n in ("cell", "ids", "sketches"))):
             rows = np.frombuffer(bytes.fromhex(sketches), np.uint8).reshape(-1, _BINS)
-            for i, j, value in _forest(_likeness(rows), least, np.arange(len(ids)))[0]:
-                a.append(min(ids[i], ids[j])), b.append(max(ids[i], ids[j])), likeness.append(value)
-        return {"a": a, "b": b, "likeness": likeness}
+            links, part = _forest(_likeness(rows), least, np.arange(len(ids)))
+            found += [(cell, ids[part[i]], min(ids[i], ids[j]), max(ids[i], ids[j]), value) for i, j, value in links]
+        return dict(zip(("cell", "part", "a", "b", "likeness"), zip(*found) if found else [[]] * 5))
 
-    return map_batches(nodes, compare, "a long, b long, likeness double").dropDuplicates(["a", "b"])
+    return map_batches(nodes, compare, "cell long, part long, a long, b long, likeness double")
 
 
 def _confirmed(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -236,6 +240,47 @@ def _confirmed(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_batches(both.select("a", "b", "x", "y"), compare, "a long, b long")
 
 
+def _similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether each two of the sets are similar enough."""
+    sizes = np.array([len(members) for members in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(column, kind="stable")
+    order = order[times[column[order]] > 1]
+    row, column = np.repeat(np.arange(len(sets)), sizes)[order], (np.cumsum(times > 1) - 1)[column[order]]
+    shared = np.zeros((len(sets),) * 2, np.float32)
+    for start in range(0, (times > 1).sum(), 2_048):
+        a, b = np.searchsorted(column, [start, start + 2_048])
+        held = np.zeros((len(sets), 2_048), np.float32)
+        held[row[a:b], column[a:b] - start] = 1
+        shared += held @ held.T
+    return np.stack([100 * both.astype(float) >= percent * (size + sizes - both) for size, both in zip(sizes, shared)])
+
+
+def _displaced(links: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between ``groups`` that a refused candidate kept from being one.
+
+    A part with a refused candidate is compared again, on the full sets.
+    """
+    known = links.join(groups.toDF("a", "ga"), "a", "left").join(groups.toDF("b", "gb"), "b", "left")
+    refused = F.max(F.coalesce("ga", "a") != F.coalesce("gb", "b")).alias("refused")
+    ids = F.array_sort(F.array_union(F.collect_set("a"), F.collect_set("b"))).alias("ids")
+    parts = known.groupBy("cell", "part").agg(refused, ids).where(F.col("refused") & (F.size("ids") > 2)).select("ids").distinct()
+    members = parts.select(F.xxhash64("ids").alias("part"), F.explode("ids").alias("id")).join(groups, "id", "left")
+    members = members.join(sets, "id").select("part", F.struct("id", F.coalesce("component_id", "id").alias("group"), "members").alias("m"))
+    whole = members.groupBy("part").agg(F.collect_list("m").alias("m")).select("m.id", "m.group", "m.members")
+
+    def compare(batch: dict) -> dict:
+        a, b = [], []
+        for ids, group, sets in zip(batch["id"], batch["group"], batch["members"]):
+            ids, group = ids.values.to_numpy(), np.unique(group.values.to_numpy(), return_inverse=True)[1]
+            near = _similar([np.frombuffer(x.as_buffer(), np.uint64) for x in sets.values], percent)
+            for i, j, _ in _forest(near, 1, group)[0]:
+                a.append(ids[i]), b.append(ids[j])
+        return {"a": a, "b": b}
+
+    return map_batches(whole, compare, "a long, b long")
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, recall: float = 0.999, few: int = 256
 ) -> DataFrame:
@@ -269,15 +314,19 @@ def near_duplicates(
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ends.hint("shuffle_hash"), "id")
     sets = stored(map_batches(texts, sets_of, "id long, members binary"), "sets").dropDuplicates(["id"])
     # Each class's best link first; then only those that would join two groups.
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "likeness"))
+    both = links.select("a", "b", "likeness").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "likeness"))
     best = both.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b"))
     best = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     sure = stored(_confirmed(best, sets, percent), "confirmed")
     groups = components(sure)
-    left = links.join(best, ["a", "b"], "left_anti")
+    left = links.select("a", "b").distinct().join(best, ["a", "b"], "left_anti")
     left = left.join(groups.toDF("a", "ga"), "a", "left").join(groups.toDF("b", "gb"), "b", "left")
     left = left.where("ga is null or gb is null or ga <> gb")
-    groups = stored(components(sure.unionByName(_confirmed(left, sets, percent))), "groups")
+    sure = stored(sure.unionByName(_confirmed(left, sets, percent)), "confirmed")
+    groups = stored(components(sure), "groups")
+    displaced = stored(_displaced(links, groups, sets, percent), "displaced")
+    if displaced.head():
+        groups = stored(components(sure.unionByName(displaced)), "groups")
 
     of_class = classes.select("set_key", "id").join(groups, "id", "left")
     of_class = of_class.select("set_key", F.coalesce("component_id", "id").alias("component_id"))
