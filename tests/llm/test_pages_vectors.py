@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickflow.llm.near_vectors import near_duplicate_vectors
+from tickflow.llm.near_vectors import _audit, near_duplicate_vectors
 from tickflow.llm.pages import extract_main_text, main_text
 from tickflow.llm.vector_search import nearest
 
@@ -75,6 +75,13 @@ def test_near_vectors_equal_all_pairs(vectors):
     assert (odd.n_links == 0).all() and (odd.component_id == odd.index).all()
 
 
+def test_a_large_group_hides_no_missing_pair(spark):
+    # 1,000 links each in one group, and a pair of which one end was put elsewhere.
+    rows = [(i, 0, [1.0, i / 1e6], 1) for i in range(1_000)] + [(1_000, 1_000, [-1.0, 0.0], 1), (1_001, 1_001, [-1.0, 0.1], 1)]
+    held = spark.createDataFrame(rows, "id long, component_id long, vector array<float>, copies long")
+    assert _audit(held, len(rows), 2, 0.95, 8, 2_000) == 0
+
+
 def test_no_vectors(vectors):
     table = vectors[0].where("vec_id >= 2000 and vec_id < 2006")
     assert nearest(table, F.lit(True)).count() == 0
