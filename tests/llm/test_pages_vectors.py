@@ -75,6 +75,18 @@ def test_near_vectors_equal_all_pairs(vectors):
     assert (odd.n_links == 0).all() and (odd.component_id == odd.index).all()
 
 
+def test_links_between_tight_groups(spark):
+    # Two groups with an inner cosine of 0.9999 and 0.96 across.
+    chance = np.random.default_rng(5)
+    rows = chance.standard_normal((1_000, 24))
+    first, other = np.linalg.qr(chance.standard_normal((24, 2)))[0].T
+    rows[:200], rows[200:400] = first, 0.96 * first + 0.28 * other
+    rows[:400] += 0.002 * chance.standard_normal((400, 24))
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<float>")
+    found = near_duplicate_vectors(table).where("vec_id < 400").toPandas()
+    assert (found.n_links == 399).all() and (found.component_id == 0).all()
+
+
 def test_a_large_group_hides_no_missing_pair(spark):
     # 1,000 links each in one group, and a pair of which one end was put elsewhere.
     rows = [(i, 0, [1.0, i / 1e6], 1) for i in range(1_000)] + [(1_000, 1_000, [-1.0, 0.0], 1), (1_001, 1_001, [-1.0, 0.1], 1)]

@@ -3,9 +3,10 @@
 Every vector keeps a list of its nearest neighbours known so far. Lists begin with
 the best of random hyperplane buckets and improve by comparing the neighbours of
 each vector with each other, until few change. Edges above the threshold join
-vectors into groups. The search is repeated for neighbours in other groups, until an
-audit of some vectors against all others finds hardly any missing. Links within a
-group are counted by comparing it in blocks.
+vectors into groups. A list full of such edges can't show all, so the search is
+repeated for neighbours in other groups, until no list is full of links and an audit
+of some vectors against all others finds hardly any missing. Links within a group
+are counted by comparing it in blocks.
 """
 
 from __future__ import annotations
@@ -175,7 +176,8 @@ def near_duplicate_vectors(
         groups = stored(components(links.unionByName(groups.toDF("a", "b"))), "groups")
         held = rows.join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
         held = stored(held, "vectors")
-        if _audit(held, total, dimensions, least, k, 2_000) >= recall:
+        full = _lists(edges, k).where((F.size("near") == k) & (F.element_at("near.likeness", -1) >= least))
+        if not full.head() and _audit(held, total, dimensions, least, k, 2_000) >= recall:
             break
         seed += 1
     counted = _count_links(rows.join(groups, "id"), dimensions, least, block)
