@@ -22,6 +22,9 @@ LONG = "A sentence that is long enough to be the body of an article, with a clau
         (f"<nav><a>Home</a></nav><article><h1>T</h1><p>{LONG}<p>End.</article><footer>&copy;</footer>", f"T\n{LONG.strip()}\nEnd."),
         (f"<div class='menu'>a</div><div>{LONG}</div><div>b\n <i>c</i></div><div id=comments><p>{LONG}</p></div>", f"{LONG.strip()}\nb c"),
         (f"<script>var t='</p><p>no'</script><p title='a>b'>{LONG}</p><ul><li><a href=x>link</a></ul>", LONG.strip()),
+        (f"<h1>T</h1><div class=ad>x</div><p>{LONG}</p><div class=ad>x</div><p>b</p><div class=ad>x</div><p>End.", f"T\n{LONG.strip()}\nb\nEnd."),
+        (f"<p>{LONG}</p><div class=sidebar>x</div><p>b</p><p><a>link</a></p><nav>x</nav><p>{LONG}</p>", f"{LONG.strip()}\nb\nlink\n{LONG.strip()}"),
+        (f"<p>{LONG}</p><nav>x</nav><article>A teaser.</article>", LONG.strip()),
         (f"<article>{LONG}<aside>advert</aside><p>after<!-- <p>no --></article>", f"{LONG.strip()}\nafter"),
     ],
 )

@@ -1,15 +1,17 @@
 """Main text of web pages by line-block distribution.
 
 A page without its markup is a list of lines, one per block element. Menus,
-adverts and the like leave empty lines. Text lengths summed over a sliding window
-of lines surge where the article begins and dive to zero where it ends; the lines
-between those two points are the article.
+sidebars and footers leave empty lines; adverts and notices leave nothing. Text
+lengths summed over a sliding window of lines surge where the article begins and
+dive to zero where it ends; the lines from the first surge to the last dive are the
+article.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,6 +29,11 @@ LEFT_OUT_NAMES = re.compile(
     r"|comments?|disqus|respond|related|share|sharing|social|newsletter|subscribe|popup|modal|footer|contentinfo|complementary|search)(?:$|[\s_-])",
     re.I,
 )
+#: Those of them that stand around an article rather than in it.
+AROUND = frozenset("nav footer menu header".split())
+AROUND_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:side-?bar|menu|nav\w*|breadcrumbs?|comments?|disqus|respond|footer|contentinfo|complementary)(?:$|[\s_-])", re.I
+)
 #: Elements that begin and end a line.
 BLOCKS = frozenset(
     "address article blockquote body caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html legend"
@@ -43,12 +50,14 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def _lines(html: str, window: int) -> list[tuple[str, bool]]:
-    """The lines of a page with whether an article element holds them.
+def _lines(html: str, window: int) -> list[tuple[str, bool, bool]]:
+    """The lines of a page with whether an article element holds them and whether they are links alone.
 
-    What is left out becomes ``window`` empty lines.
+    What stands around an article becomes ``window`` empty lines, and so do as many
+    lines of links in a row.
     """
-    lines: list[tuple[str, bool]] = []
+    lines: list[tuple[str, bool, bool]] = []
+    gap = [("", False, False)] * window
     words: list[str] = []
     linked = plain = 0
     open_tags: list[str] = []
@@ -59,8 +68,7 @@ def _lines(html: str, window: int) -> list[tuple[str, bool]]:
         nonlocal linked, plain
         text = " ".join("".join(words).split())
         if text:
-            menu = not plain and linked and not article
-            lines.extend([("", False)] * window if menu else [(text, article > 0)])
+            lines.append((text, article > 0, bool(linked and not plain and not article)))
         words.clear()
         linked = plain = 0
 
@@ -83,7 +91,8 @@ def _lines(html: str, window: int) -> list[tuple[str, bool]]:
             text = unescape(html[place:end])
             words.append(text)
             if not text.isspace():
-                linked, plain = linked + (link > 0), plain + (link == 0)
+                own = link == 0 or "h1" in open_tags
+                linked, plain = linked + (not own), plain + own
 
     for found in _MARKUP.finditer(html):
         text_until(found.start())
@@ -104,28 +113,31 @@ def _lines(html: str, window: int) -> list[tuple[str, bool]]:
             header = name == "header" and not article
             if not hidden and (name in LEFT_OUT or header or name not in ("html", "body", "article", "main") and LEFT_OUT_NAMES.search(names)):
                 hidden.append(len(open_tags))
-                if not article:
-                    lines.extend([("", False)] * window)
+                around = name in AROUND or AROUND_NAMES.search(names) or name == "aside" and not LEFT_OUT_NAMES.search(names)
+                if around and not article:
+                    lines.extend(gap)
             open_tags.append(name)
             article += name in ("article", "main")
             link += name == "a"
     text_until(len(html))
     end_line()
-    return lines
+    runs = [(links, list(run)) for links, run in groupby(lines, key=lambda line: line[2])]
+    return [line for links, run in runs for line in (gap if links and len(run) >= window else run)]
 
 
 def main_text(html: str | None, window: int = 3, surge: int = 80) -> str:
     """The article of a page, a line per block; empty if the page has no text.
 
-    Lines of article elements are taken alone where there are any. An article
-    begins with the line from which the text of ``window`` lines reaches ``surge``
-    characters and ends where that sum dives to zero; a page that never surges
-    gives its longest stretch of lines.
+    Lines of article elements are taken alone where they hold most of the text. An
+    article begins with the stretch of lines in which the text of ``window`` lines
+    first reaches ``surge`` characters and ends where that sum last dives to zero; a
+    page that never surges gives its longest stretch of lines.
     """
     lines = _lines(html or "", window)
-    if any(held for _, held in lines):
+    sizes = [0 if links else len(text) for text, _, links in lines]
+    if 2 * sum(size for size, line in zip(sizes, lines) if line[1]) > sum(sizes):
         lines = [line for line in lines if line[1]]
-    lengths = np.array([len(text) for text, _ in lines] + [0] * window, int)
+    lengths = np.array([0 if links else len(text) for text, _, links in lines] + [0] * window, int)
     sums = np.convolve(lengths, np.ones(window, int))[window - 1 :] if lines else lengths
     stretches, begin = [], None
     for i in range(len(lines) + 1):
@@ -137,7 +149,7 @@ def main_text(html: str | None, window: int = 3, surge: int = 80) -> str:
     dense = [(a, b) for a, b in stretches if sums[a:b].max() >= surge]
     if not dense:
         dense = sorted(stretches, key=lambda s: lengths[s[0] : s[1]].sum())[-1:]
-    return "\n".join(lines[i][0] for a, b in dense for i in range(a, b) if lengths[i])
+    return "\n".join(text for text, *_ in lines[dense[0][0] : dense[-1][1]] if text) if dense else ""
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
