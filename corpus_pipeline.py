@@ -18,7 +18,7 @@ from tickflow.llm.packing import pack_documents
 from tickflow.llm.repeats import remove_repeats
 from tickflow.llm.shared import stored, table
 
-#: Mean probability below which no language is taken to be a text's own.
+#: Mean probability of its words' likeliest languages below which a text is in no known language.
 LEAST_CERTAIN = 0.5
 
 
@@ -28,9 +28,15 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject documents without letters and those in which no language prevails."""
-    labelled = label_languages(docs, learn_languages(docs))
-    return _without(docs, labelled.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_CERTAIN)))
+    """Reject documents without letters and those whose words are in no known language.
+
+    If no document tells its language, only those without letters go.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = label_languages(docs, model)
+    return _without(docs, labelled.where((F.col("lang_pred") == UNKNOWN) | (F.col("certainty") < LEAST_CERTAIN)))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -116,19 +116,20 @@ class LanguageModel:
         forward, backward = forward_backward(evidence, first, np.exp(self.moves), np.exp(self.start))
         return _shares(forward * backward)
 
-    def label(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        """Language and probability of each text."""
+    def label(self, texts: list[str | None]) -> tuple[list[str], list[float], list[float]]:
+        """Language of each text, its probability, and that of each word's likeliest language."""
         words = Words(texts)
-        totals = np.zeros((len(texts), len(self.languages)))
+        totals, sure = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         if len(words.starts) and self.languages:
             letters = self.word_shares(words) * words.lengths[:, None]
             begins = np.flatnonzero(np.append(True, words.text_of[1:] != words.text_of[:-1]))
             totals[words.text_of[begins]] = np.add.reduceat(letters, begins)
+            sure[words.text_of[begins]] = np.add.reduceat(letters.max(1), begins)
         size = totals.sum(1)
         known = size > 0
         best = totals.argmax(1) if self.languages else np.zeros(len(texts), int)
         score = np.where(known, totals.max(1, initial=0) / np.where(known, size, 1), 0.0)
-        return [self.languages[i] if k else UNKNOWN for i, k in zip(best, known)], score.clip(0, 1).tolist()
+        return [self.languages[i] if k else UNKNOWN for i, k in zip(best, known)], score.clip(0, 1).tolist(), (sure / np.where(known, size, 1)).clip(0, 1).tolist()
 
 
 def learn_languages(docs: DataFrame, rows: int = 1_500, characters: int = 600, seed: int = 5) -> LanguageModel:
@@ -194,22 +195,24 @@ def _fit(languages: list[str], texts: list[str], labels: np.ndarray, passes: int
 
 
 def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Language of every text: rows (doc_id, lang_pred, score).
+    """Language of every text: rows (doc_id, lang_pred, score, certainty).
 
     ``score``, from 0 to 1, is the mean probability of that language over the
-    letters. Null texts and those without a letter are ``und`` with score 0, and
+    letters; ``certainty`` is that of each word's own likeliest language, which a text
+    in several languages can have as high as any. Null texts and those without a letter are ``und`` with score 0, and
     so is everything if the model knows no language. Repeated rows are labelled
     alike. Only ``doc_id`` and ``text`` are read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batch: dict) -> dict:
-        texts, languages, scores = batch["text"].to_pylist(), [], []
+        texts, languages, scores, certainties = batch["text"].to_pylist(), [], [], []
         for start, end in slices(texts):
-            found, sure = shared.value.label(texts[start:end])
+            found, score, sure = shared.value.label(texts[start:end])
             languages += found
-            scores += sure
-        return {"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores}
+            scores += score
+            certainties += sure
+        return {"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores, "certainty": certainties}
 
     columns = [F.col("doc_id").cast("long").alias("doc_id"), "text"]
-    return map_batches(docs.select(*columns), label, "doc_id long, lang_pred string, score double")
+    return map_batches(docs.select(*columns), label, "doc_id long, lang_pred string, score double, certainty double")
