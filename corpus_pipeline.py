@@ -50,10 +50,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that an earlier document has; a document of which nothing is left goes."""
+    """Cut passages that an earlier document has; a document of which nothing is left goes.
+
+    Rows without ``doc_id`` have no place in that order and stay as they are.
+    """
     left = remove_repeats(docs, as_text=True).where("n_removed = 0 or kept <> ''")
     cleaned = left.withColumn("text", F.when(F.col("n_bytes") > 0, F.col("kept")).otherwise(""))
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

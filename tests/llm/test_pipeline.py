@@ -26,3 +26,8 @@ def test_texts_in_three_languages_stay(spark):
     mixed = (90, " ".join(map(prose, syllables)), None, "s", 0)
     docs = spark.createDataFrame([*rows, mixed], SCHEMA)
     assert pipeline.keep_known_languages(spark, docs, "").where("doc_id = 90").count() == 1
+
+
+def test_texts_without_id_keep_their_passages(spark):
+    docs = spark.createDataFrame([(1, "a text", None, "s", 6), (None, "another", None, "s", 7)], SCHEMA)
+    assert {r.text for r in pipeline.remove_repeated_passages(spark, docs, "").collect()} == {"a text", "another"}
