@@ -10,8 +10,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tickflow.llm import queries
 from tickflow.llm.language import UNKNOWN, forward_backward, label_languages, learn_languages
 from tickflow.llm.mixing import mix_sources, repeat_documents
 from tickflow.llm.near_texts import near_duplicates
@@ -214,6 +216,15 @@ def test_rollup_adds_signed_changes_once(spark, docs, tmp_path):
     assert signed_changes(current_counts(spark, root), later).count() == 0
 
 
+def test_rollup_of_several_deliveries_equals_a_fresh_count(spark, docs, tmp_path, monkeypatch):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    added = []
+    monkeypatch.setattr(queries, "commit_batch", lambda *batch: added.append(commit_batch(*batch)))
+    totals = {tuple(r) for r in queries.token_rollup(spark, str(tmp_path)).collect()}
+    fresh = count_tokens(docs).groupBy("source", "lang", "tokenizer").agg(F.count("*"), F.sum("n_tokens"))
+    assert totals == {tuple(r) for r in fresh.collect()} and added == [True, True, False, True]
+
+
 def test_empty_tables_and_missing_ids(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (pack_documents, near_duplicates, remove_repeats, mix_sources, count_tokens):

@@ -13,7 +13,7 @@ from tickflow.llm.packing import pack_documents
 from tickflow.llm.pages import extract_main_text
 from tickflow.llm.repeats import remove_repeats
 from tickflow.llm.rollup import commit_batch, count_tokens, current_counts, signed_changes, token_totals
-from tickflow.llm.shared import table
+from tickflow.llm.shared import stored, table
 from tickflow.llm.toxicity import learn_toxicity, score_toxicity
 from tickflow.llm.vector_search import nearest
 from tickflow.session import run_folder
@@ -60,10 +60,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, after committing the corpus as one batch of changes."""
+    """Documents and tokens by source, language and tokenizer, kept over several batches of changes.
+
+    The first delivery lacks an eighth of the documents and has half of the text of
+    another. The second brings both and withdraws a third eighth; it arrives twice.
+    The last one returns what was withdrawn.
+    """
     root = run_folder(spark, "llm/rollup")
-    counts = count_tokens(table(spark, folder, "documents"))
-    commit_batch(signed_changes(current_counts(spark, root), counts), root, "first delivery")
+    docs = table(spark, folder, "documents")
+    part = F.coalesce(_fold(8), F.lit(7))
+    half = F.when(part == 1, F.expr("left(text, cast(length(text) / 2 as int))")).otherwise(F.col("text"))
+    counts = stored(count_tokens(docs), "counts")
+    early = count_tokens(docs.where(part != 0).withColumn("text", half))
+    commit_batch(signed_changes(current_counts(spark, root), early), root, "first delivery")
+    second = stored(signed_changes(current_counts(spark, root), counts.where(part != 2)), "second")
+    for _ in range(2):
+        commit_batch(second, root, "second delivery")
+    commit_batch(signed_changes(current_counts(spark, root), counts), root, "third delivery")
     return token_totals(spark, root)
 
 
