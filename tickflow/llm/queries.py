@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.llm.filter_audit import audit_filters, failed_filters
 from tickflow.llm.language import label_languages, learn_languages
 from tickflow.llm.mixing import mix_sources
 from tickflow.llm.near_texts import near_duplicates
@@ -15,6 +16,8 @@ from tickflow.llm.repeats import remove_repeats
 from tickflow.llm.rollup import commit_batch, count_tokens, current_counts, signed_changes, token_totals
 from tickflow.llm.shared import stored, table
 from tickflow.llm.toxicity import learn_toxicity, score_toxicity
+from tickflow.llm.url_filters import Rules, judge_urls, learn_urls
+from tickflow.llm.vector_codes import compress, with_label_error
 from tickflow.llm.vector_search import nearest
 from tickflow.session import run_folder
 
@@ -102,3 +105,23 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors with a cosine of 0.95 or more; the first of each is kept."""
     groups = near_duplicate_vectors(table(spark, folder, "embeddings"))
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which web pages to leave out by their address, with four rules that go before the classifier."""
+    rules = Rules(allow=["example.net/en/", "org/fr/"], block=["net/", "example.com/de/"])
+    judged = judge_urls(table(spark, folder, "pages"), rules, learn_urls())
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as 16 bytes in hexadecimal, with the error of its code and that of its label's."""
+    coded, books = compress(table(spark, folder, "embeddings"))
+    code = F.array_join(F.transform("codes", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "")
+    named = with_label_error(coded).withColumns({"code": code, "codebooks_sha256": F.lit(books.digest())})
+    return named.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language in every order, and each one's share."""
+    return audit_filters(failed_filters(table(spark, folder, "documents"), table(spark, folder, "labels")))
