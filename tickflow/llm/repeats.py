@@ -61,8 +61,10 @@ class Anchors:
         changes = np.flatnonzero(least[1:] != least[:-1])
         self.first, self.last = np.append(0, changes + 1), np.append(changes, len(least) - 1)
         self.gram = least[self.first]
-        ends = self.passages[self.first] * np.uint64(3) + self.passages[self.last]
-        self.whole = mixed(ends + (self.last - self.first).astype(np.uint64))
+        # An odd factor for each place, so that no passage of a run can differ unnoticed.
+        place = np.arange(len(least)) - np.repeat(self.first, self.last - self.first + 1)
+        total = np.add.reduceat(self.passages * (2 * place + 1).astype(np.uint64), self.first)
+        self.whole = mixed(total * np.uint64(3) + (self.last - self.first).astype(np.uint64))
 
     def places(self) -> np.ndarray:
         return _place(self.gram, self.whole)
