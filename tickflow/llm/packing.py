@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from array import array
 from bisect import bisect_left, bisect_right, insort
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.shared import map_batches, stored
-from tickflow.llm.tokens import encoder, shared_vocabulary
+from tickflow.llm.tokens import encode_text, encoder, shared_vocabulary
 
 #: The id that ends each document.
 END = 0
@@ -31,7 +32,7 @@ def document_pieces(docs: DataFrame, capacity: int, vocabulary: str | None, toke
     ranks = shared_vocabulary(docs.sparkSession, vocabulary)
 
     def cut(batch: dict) -> dict:
-        encode = encoder(ranks.value).encode_ordinary
+        encode = partial(encode_text, encoder(ranks.value))
         columns = {n: [] for n in ("doc_id", "piece", "start", "length", "ids_crc32")}
         ids_of = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):

@@ -12,11 +12,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.shared import map_batches
-from tickflow.llm.tokens import VOCABULARY, encoder, shared_vocabulary
+from tickflow.llm.tokens import VOCABULARY, encode_text, encoder, shared_vocabulary
 
 _COUNT = ["doc_id", "source", "lang", "tokenizer", "n_tokens"]
 _TOTAL = ["source", "lang", "tokenizer"]
@@ -33,7 +35,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, tokenizer: str
     ranks = shared_vocabulary(docs.sparkSession, vocabulary)
 
     def count(batch: dict) -> dict:
-        encode = encoder(ranks.value).encode_ordinary
+        encode = partial(encode_text, encoder(ranks.value))
         lengths = [len(encode(text.as_py() or "")) for text in batch["text"]]
         return {n: batch[n] for n in ("doc_id", "source", "lang")} | {"n_tokens": lengths}
 
