@@ -21,6 +21,12 @@ def _letter_codes() -> np.ndarray:
     return codes
 
 
+@lru_cache(maxsize=1)
+def _marks() -> np.ndarray:
+    """Which code points are combining marks."""
+    return np.array([unicodedata.category(chr(code))[0] == "M" for code in range(0x32000)])
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values over their whole range."""
     values = (values ^ (values >> np.uint64(32))) * _MIX
@@ -28,7 +34,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words (runs of letters) of a few texts.
+    """The words (runs of letters) of a few texts; a mark belongs to the letter before it.
 
     ``codes`` holds all words with a 0 before each and after the last; ``starts``
     is where each word's 0 stands, and ``text_of`` the number of its text.
@@ -38,8 +44,14 @@ class Words:
         joined = "\n".join(text or "" for text in texts) + "\n"
         table = _letter_codes()
         points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
-        codes = table[np.minimum(points, len(table) - 1)]
+        points = np.minimum(points, len(table) - 1)
+        codes = table[points]
         letter = codes > 0
+        mark = _marks()[points]
+        if mark.any():  # emoji carry marks without a letter
+            base = np.maximum.accumulate(np.where(mark, 0, np.arange(len(points))))
+            letter &= ~mark | (letter & ~mark)[base]
+            codes = np.where(letter, codes, 0)
         begins = letter.copy()
         begins[1:] &= ~letter[:-1]
         ends = np.cumsum([len(text or "") + 1 for text in texts])
