@@ -25,6 +25,11 @@ LONG = "A sentence that is long enough to be the body of an article, with a clau
         (f"<h1>T</h1><div class=ad>x</div><p>{LONG}</p><div class=ad>x</div><p>b</p><div class=ad>x</div><p>End.", f"T\n{LONG.strip()}\nb\nEnd."),
         (f"<p>{LONG}</p><div class=sidebar>x</div><p>b</p><p><a>link</a></p><nav>x</nav><p>{LONG}</p>", f"{LONG.strip()}\nb\nlink\n{LONG.strip()}"),
         (f"<p>{LONG}</p><nav>x</nav><article>A teaser.</article>", LONG.strip()),
+        (f"<div class='content with-sidebar'><p>{LONG}</p><div class=sidebar>x</div></div><footer>f</footer>", LONG.strip()),
+        (f"<div class='layout no-sidebar'><article>{LONG}</article></div>", LONG.strip()),
+        (f"<body><form action=x><div class=menu>m</div><p>{LONG}</p><button>Send</button></form></body>", LONG.strip()),
+        (f"<div class='menu layout'><div class='promo page'><p>{LONG}</p><div class=ad>x</div></div></div><p>b</p>", f"{LONG.strip()}\nb"),
+        (f"<p>Short.</p><div class=comments><form><p>{LONG}</p></form></div>", "Short."),
         (f"<article>{LONG}<aside>advert</aside><p>after<!-- <p>no --></article>", f"{LONG.strip()}\nafter"),
     ],
 )

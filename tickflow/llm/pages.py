@@ -5,6 +5,9 @@ sidebars and footers leave empty lines; adverts and notices leave nothing. Text
 lengths summed over a sliding window of lines surge where the article begins and
 dive to zero where it ends; the lines from the first surge to the last dive are the
 article.
+
+An element is left out by its name or by words in its class, unless it holds nearly
+all of the page's text: then it is the page's frame, whatever it is called.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ LEFT_OUT = frozenset(
 )
 #: Words in an element's class, id or role that mark what isn't the article.
 LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|menu|nav\w*|breadcrumbs?|cookies?|consent|notices?"
+    r"(?<!\bwith-)(?<!\bno-)(?<!\bhas-)(?:^|(?<=[\s_-]))(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|menu|nav\w*|breadcrumbs?|cookies?|consent|notices?"
     r"|comments?|disqus|respond|related|share|sharing|social|newsletter|subscribe|popup|modal|footer|contentinfo|complementary|search)(?:$|[\s_-])",
     re.I,
 )
@@ -34,6 +37,10 @@ AROUND = frozenset("nav footer menu header".split())
 AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:side-?bar|menu|nav\w*|breadcrumbs?|comments?|disqus|respond|footer|contentinfo|complementary)(?:$|[\s_-])", re.I
 )
+#: Those that no article is in, however much they hold.
+APART_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|related)(?:$|[\s_-])", re.I)
+#: How many times the rest of the page's text a frame holds at least.
+FRAME = 4
 #: Elements that begin and end a line.
 BLOCKS = frozenset(
     "address article blockquote body caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html legend"
@@ -50,11 +57,23 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def _lines(html: str, window: int) -> list[tuple[str, bool, bool]]:
+def _frames(shown: int, held: list[tuple[int, int, int]]) -> set[int]:
+    """Of elements left out (characters, start, end), the starts of those that hold nearly all text.
+
+    These are the largest one, if the text ``shown`` is little beside it, and those
+    within it that hold most of it.
+    """
+    size, start, end = max(held, key=lambda h: (h[0], -h[1]), default=(0, 0, 0))
+    if size < FRAME * max(shown, 1):
+        return set()
+    return {a for n, a, b in held if 2 * n > size and start <= a and b <= end}
+
+
+def _lines(html: str, window: int, frames: set[int] = frozenset()) -> list[tuple[str, bool, bool]]:
     """The lines of a page with whether an article element holds them and whether they are links alone.
 
     What stands around an article becomes ``window`` empty lines, and so do as many
-    lines of links in a row.
+    lines of links in a row. ``frames`` are starts of elements not to leave out.
     """
     lines: list[tuple[str, bool, bool]] = []
     gap = [("", False, False)] * window
@@ -62,7 +81,11 @@ def _lines(html: str, window: int) -> list[tuple[str, bool, bool]]:
     linked = plain = 0
     open_tags: list[str] = []
     hidden: list[int] = []
-    place = article = link = 0
+    place = article = link = shown = left_out = 0
+    # Elements that might be a frame: their depth, start and the text left out before them.
+    doubtful: list[tuple[int, int, int]] = []
+    held: list[tuple[int, int, int]] = []
+    apart: list[int] = []
 
     def end_line() -> None:
         nonlocal linked, plain
@@ -80,16 +103,24 @@ def _lines(html: str, window: int) -> list[tuple[str, bool, bool]]:
             last = open_tags.pop()
             if hidden and hidden[-1] == len(open_tags):
                 hidden.pop()
+            if doubtful and doubtful[-1][0] == len(open_tags):
+                _, start, before = doubtful.pop()
+                held.append((left_out - before, start, place))
+            if apart and apart[-1] == len(open_tags):
+                apart.pop()
             article -= last in ("article", "main")
             link -= last == "a"
             if last == name:
                 return
 
     def text_until(end: int) -> None:
-        nonlocal linked, plain
-        if end > place and not hidden:
+        nonlocal linked, plain, shown, left_out
+        if end > place and hidden:
+            left_out += len(html[place:end].strip()) if doubtful and not apart else 0
+        elif end > place:
             text = unescape(html[place:end])
             words.append(text)
+            shown += len(text.strip())
             if not text.isspace():
                 own = link == 0 or "h1" in open_tags
                 linked, plain = linked + (not own), plain + own
@@ -111,7 +142,13 @@ def _lines(html: str, window: int) -> list[tuple[str, bool, bool]]:
                 close(name)  # these end where the next one begins
             names = " ".join(x for m in _NAMES.findall(rest) for x in m if x)
             header = name == "header" and not article
-            if not hidden and (name in LEFT_OUT or header or name not in ("html", "body", "article", "main") and LEFT_OUT_NAMES.search(names)):
+            named = name not in ("html", "body", "article", "main") and LEFT_OUT_NAMES.search(names)
+            leave = (name in LEFT_OUT or header or named) and found.start() not in frames
+            if leave and (name == "form" or name not in LEFT_OUT and not header) and not APART_NAMES.search(names):
+                doubtful.append((len(open_tags), found.start(), left_out))
+            elif leave and not apart:
+                apart.append(len(open_tags))
+            if leave and not hidden:
                 hidden.append(len(open_tags))
                 around = name in AROUND or AROUND_NAMES.search(names) or name == "aside" and not LEFT_OUT_NAMES.search(names)
                 if around and not article:
@@ -121,6 +158,9 @@ def _lines(html: str, window: int) -> list[tuple[str, bool, bool]]:
             link += name == "a"
     text_until(len(html))
     end_line()
+    held += [(left_out - before, start, len(html)) for _, start, before in doubtful]
+    if not frames and (frames := _frames(shown, held)):
+        return _lines(html, window, frames)
     runs = [(links, list(run)) for links, run in groupby(lines, key=lambda line: line[2])]
     return [line for links, run in runs for line in (gap if links and len(run) >= window else run)]
 
