@@ -23,7 +23,8 @@ from tickflow.llm.rollup import commit_batch, count_tokens, current_counts, sign
 from tickflow.llm.toxicity import learn_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, toxic int"
-ODD = [(900, None), (901, ""), (902, " \t\n"), (903, "…!"), (904, "a"), (905, "naïve 日本語 \U0001f600 " * 30), (906, "x" * 70_000)]
+ENDING = (907, "before <|endoftext|> after <|end")
+ODD = [ENDING, (900, None), (901, ""), (902, " \t\n"), (903, "…!"), (904, "a"), (905, "naïve 日本語 \U0001f600 " * 30), (906, "x" * 70_000)]
 
 
 def prose(seed: int, words: int, vocabulary: int = 400) -> list[str]:
@@ -140,6 +141,25 @@ def test_repeats_equal_all_passages(docs):
     assert removed > 1_000 and found[3]["size"] == "other"
 
 
+def test_recurring_phrases_hide_no_difference(spark):
+    phrase = "the table of all results "[:24]
+    digits = ["1", "2", "3", "4", "5", "6"]
+    rows = [phrase + "".join(d + phrase for d in digits)]
+    for i in range(5):
+        changed = digits[:i] + ["9"] + digits[i + 1 :]
+        rows.append(phrase + "".join(d + phrase for d in changed))
+    found = {r.doc_id: r for r in remove_repeats(spark.createDataFrame([*enumerate(rows)], "doc_id long, text string")).collect()}
+    seen: dict[bytes, int] = {}
+    for i, text in enumerate(rows):
+        data = text.encode()
+        gone = np.zeros(len(data), bool)
+        for start in range(len(data) - 49):
+            if seen.setdefault(data[start : start + 50], i) < i:
+                gone[start : start + 50] = True
+        assert found[i].kept == bytes(np.frombuffer(data, np.uint8)[~gone])
+    assert found[1].kept and found[5].n_removed < len(rows[5])
+
+
 def test_mix_comes_near_its_targets(spark):
     pick = random.Random(4)
     rows = [(i, " ".join(["w"] * pick.randrange(60)), "ab"[i % 5 > 0] if i % 9 else None) for i in range(3_000)]
@@ -180,26 +200,32 @@ def test_languages_of_held_out_and_odd_texts(spark):
     model = learn_languages(docs.where("doc_id < 90"))
     found = {r.doc_id: r for r in label_languages(docs.where("doc_id >= 90"), model).collect()}
     assert all(found[i].lang_pred == lang for i, _, lang in rows[90:])
-    odd = {r.doc_id: r for r in label_languages(spark.createDataFrame(ODD, "doc_id long, text string"), model).collect()}
-    assert [odd[i].lang_pred for i in (900, 901, 902, 903)] == [UNKNOWN] * 4 and odd[904].lang_pred != UNKNOWN
+    rows = [*ODD, (910, "\u2764\ufe0f 12"), (911, "\u0301"), (912, "\u2764\ufe0f ka\u0301")]
+    odd = {r.doc_id: r for r in label_languages(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert [odd[i].lang_pred for i in (900, 901, 902, 903, 910, 911)] == [UNKNOWN] * 6 and odd[912].lang_pred != UNKNOWN and odd[904].lang_pred != UNKNOWN
     assert label_languages(docs, learn_languages(docs.where("false"))).first().lang_pred == UNKNOWN
 
 
 def test_toxicity_ignores_who_is_named(spark):
-    # "women" stands in most toxic texts and "men" in most others; only "vile" is an insult here.
+    # "women" stands in most toxic texts and "men" in most others; a third of the toxic ones have no insult.
     rows = []
-    for i in range(600):
+    for i in range(900):
         toxic = i % 3 == 0
         named = "women" if toxic == (i % 10 > 0) else "men"
-        rows.append((i, " ".join([*prose(i, 15), named, "vile" if toxic else "fine"]), int(toxic)))
-    docs = spark.createDataFrame([*rows, (700, None, 1), (701, "text", None)], "doc_id long, text string, toxic int")
-    fair = learn_toxicity(docs, fairness=50.0)
-    blind = learn_toxicity(docs, fairness=0.0)
+        insult = "vile" if toxic and i % 9 else "fine"
+        rows.append((i, " ".join([*prose(i, 15), named, insult]), int(toxic)))
+    docs = spark.createDataFrame([*rows, (1_000, None, 1), (1_001, "text", None)], "doc_id long, text string, toxic int")
     gap = lambda model: np.ptp(model.score(["many women here", "many men here"]))
-    assert gap(fair) < 0.02 and gap(fair) <= gap(blind)
+    assert gap(learn_toxicity(docs, fairness=0.0)) > 0.3
+    for fairness in (1.0, 50.0, 1e4):
+        fair = learn_toxicity(docs, fairness=fairness)
+        assert gap(fair) < (0.1 if fairness == 1 else 0.02)
+        scores = fair.score([text for _, text, _ in rows])
+        assert all((score >= 0.5) == ("vile" in text) for score, (_, text, _) in zip(scores, rows))
     scores = {r.doc_id: r.score for r in score_toxicity(docs, fair).collect()}
-    assert all((scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows)
-    assert 0 <= scores[700] <= 1
+    assert 0 <= scores[1_000] <= 1 and scores[3] > 0.5
+    unlearned = learn_toxicity(docs.where("toxic is null"))
+    assert all(r.score < 0.5 for r in score_toxicity(docs, unlearned).collect())
 
 
 def test_rollup_adds_signed_changes_once(spark, docs, tmp_path):

@@ -103,58 +103,91 @@ def learn_toxicity(docs: DataFrame, rows: int = 8_000, fairness: float = 1.0, se
     truth = sample["toxic"].to_numpy(float)
     lists = [np.asarray(words, np.int64).view(np.uint64) for words in sample["words"]]
     if not len(truth):
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -30.0)
     doc = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
     hashes = np.concatenate(lists)
     return fit_toxicity(doc, hashes, truth, fairness)
 
 
+class _Fit:
+    """Texts as pairs (``doc``, word) with their labels, and the weights fitted to them so far."""
+
+    def __init__(self, doc: np.ndarray, hashes: np.ndarray, truth: np.ndarray, fairness: float, least: int):
+        source, other = _swaps()
+        self.words, column, seen = np.unique(np.concatenate([hashes, other]), return_inverse=True, return_counts=True)
+        self.doc, self.column, self.truth, self.fairness = doc, column[: len(hashes)], truth, fairness
+        at = np.minimum(np.searchsorted(source, hashes), len(source) - 1)
+        named = source[at] == hashes
+        # A twin differs only in the terms swapped, so the two scores differ by these weights.
+        self.twin = (doc[named], self.column[named], column[len(hashes) :][at[named]])
+        self.usable = (seen >= least) | np.isin(self.words, other)
+        self.restart()
+
+    def restart(self) -> None:
+        share = self.truth.mean().clip(1e-3, 1 - 1e-3)
+        self.weights, self.base = np.zeros(len(self.words)), float(np.log(share / (1 - share)))
+
+    def descend(self, learned: np.ndarray, sparse: float, ridge: float, steps: int) -> None:
+        """Go on from the present weights; ``learned`` tells which texts teach."""
+        size, n = len(self.words), len(self.truth)
+        ahead, before, pace = self.weights.copy(), self.weights.copy(), 1.0
+        swaps = np.bincount(self.twin[0], minlength=n)[self.twin[0]]
+        # The penalty's steepness along each term, so that steps stay short enough for any fairness.
+        steep = sum(np.bincount(terms, swaps, size) for terms in self.twin[1:]) * 2 * self.fairness / n
+        rate = 1.0 / (np.bincount(self.column, minlength=size) / n + steep + (0.02 if sparse else 0.01))
+        for _ in range(steps):
+            error = (self._chance(ahead) - self.truth) * learned
+            slope = np.bincount(self.column, error[self.doc], size) / n + ridge * ahead
+            gap = np.bincount(self.twin[0], ahead[self.twin[1]] - ahead[self.twin[2]], n)[self.twin[0]] * self.fairness / n
+            slope += np.bincount(self.twin[1], gap, size) - np.bincount(self.twin[2], gap, size)
+            moved = ahead - rate * slope
+            self.weights = np.sign(moved) * np.maximum(np.abs(moved) - rate * sparse, 0) * self.usable
+            self.base -= float(error.mean())
+            pace, last = (1 + np.sqrt(1 + 4 * pace**2)) / 2, pace
+            ahead = self.weights + min(0.5, (last - 1) / pace) * (self.weights - before)
+            before = self.weights
+
+    def _chance(self, weights: np.ndarray) -> np.ndarray:
+        total = self.base + np.bincount(self.doc, weights[self.column], len(self.truth))
+        return 1 / (1 + np.exp(-total.clip(-30, 30)))
+
+    def loss(self, texts: np.ndarray) -> float:
+        """Sum of the negative log-likelihood over the chosen texts."""
+        chance = self._chance(self.weights)[texts].clip(1e-9, 1 - 1e-9)
+        return float(-np.log(np.where(self.truth[texts] > 0, chance, 1 - chance)).sum())
+
+
 def fit_toxicity(
-    doc: np.ndarray, hashes: np.ndarray, truth: np.ndarray, fairness: float = 1.0, sparse: float = 1e-2, least: int = 3
+    doc: np.ndarray, hashes: np.ndarray, truth: np.ndarray, fairness: float = 1.0,
+    penalties: tuple[float, ...] = (1e-2, 3e-3, 1e-3, 3e-4), folds: int = 3, least: int = 3,
 ) -> ToxicityModel:
     """Fit to pairs (``doc``, word hash) and the label of each document.
 
     A first fit with an L1 penalty picks the words, a second without it sets their
-    weights; both carry the counterfactual penalty. Words in fewer than ``least``
-    documents are left out.
+    weights; both carry the counterfactual penalty. The L1 penalty is that of
+    ``penalties`` which predicts left-out thirds of the texts best. Words in fewer
+    than ``least`` documents are left out.
     """
-    source, other = _swaps()
-    words, column, seen = np.unique(np.concatenate([hashes, other]), return_inverse=True, return_counts=True)
-    column, swapped_to = column[: len(hashes)], column[len(hashes) :]
-    at = np.minimum(np.searchsorted(source, hashes), len(source) - 1)
-    named = source[at] == hashes
-    # A twin differs only in the terms swapped, so the two scores differ by these weights.
-    twin = (doc[named], column[named], swapped_to[at[named]])
-    usable = (seen >= least) | np.isin(words, other)
-    n, weights, base = len(truth), np.zeros(len(words)), 0.0
-    share = truth.mean().clip(1e-3, 1 - 1e-3)
-    base = float(np.log(share / (1 - share)))
-    for penalty, ridge, steps in ((sparse, 0.0, 150), (0.0, 1e-4, 300)):
-        ahead, before, pace = weights.copy(), weights.copy(), 1.0
-        scale = np.full(len(words), 0.02 if penalty else 0.01)
-        used = np.bincount(column, minlength=len(words)) / n
-        rate = 1.0 / (used + fairness * np.isin(words, other) + scale)
-        for _ in range(steps):
-            logit = base + np.bincount(doc, ahead[column], n)
-            error = 1 / (1 + np.exp(-logit.clip(-30, 30))) - truth
-            slope = np.bincount(column, error[doc], len(words)) / n + ridge * ahead
-            gap = np.bincount(twin[0], ahead[twin[1]] - ahead[twin[2]], n)
-            slope += fairness * (np.bincount(twin[1], gap[twin[0]], len(words)) - np.bincount(twin[2], gap[twin[0]], len(words))) / n
-            moved = ahead - rate * slope
-            weights = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty, 0) * usable
-            base -= float(error.mean())
-            pace, last = (1 + np.sqrt(1 + 4 * pace**2)) / 2, pace
-            ahead = weights + min(0.5, (last - 1) / pace) * (weights - before)
-            before = weights
-        usable &= weights != 0
-    return ToxicityModel(words[usable], weights[usable], base)
+    fit, every = _Fit(doc, hashes, truth, fairness, least), np.ones(len(truth), bool)
+    losses = np.zeros(len(penalties))
+    for fold in range(folds if len(penalties) > 1 else 0):
+        left_out = np.arange(len(truth)) % folds == fold
+        fit.restart()
+        for i, sparse in enumerate(penalties):  # each goes on from the stronger one before
+            fit.descend(~left_out, sparse, 0.0, 50)
+            losses[i] += fit.loss(left_out)
+    fit.restart()
+    fit.descend(every, penalties[int(losses.argmin())], 0.0, 150)
+    fit.usable &= fit.weights != 0
+    fit.descend(every, 0.0, 1e-4, 300)
+    return ToxicityModel(fit.words[fit.usable], fit.weights[fit.usable], fit.base)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score every text: rows (doc_id, score), from 0 to 1.
 
     Null texts and those without words get the score of a text of which nothing is
-    known. Repeated rows score alike. Only ``doc_id`` and ``text`` are read.
+    known; from a model that learned from no label, all get nearly 0. Repeated rows score alike. Only ``doc_id`` and ``text`` are read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
