@@ -109,7 +109,8 @@ def test_trade_messages_carry_exactly_five_fields(spark):
 
 def test_prediction_table_and_csv_writers(spark, tmp_path):
     from tickflow.operators import predictions as P
-    from tickflow.sources.sinks import write_csv, write_prediction_table
+    from tickflow.sources.sinks import write_csv
+    from tickflow.sources.stored import keep
 
     log = spark.createDataFrame(
         [("AUSDT", 1, "AUSDT_60_300", 1.0, "1", 361_000, 5), ("AUSDT", 1, "AUSDT_60_300", 2.0, "4", 361_000, 9),
@@ -117,8 +118,7 @@ def test_prediction_table_and_csv_writers(spark, tmp_path):
         "pair string, ts_ms bigint, model_name string, predicted_price double, model_version string, "
         "predicted_ts_ms bigint, written_ms bigint")
     table = P.upsert_predictions(log)
-    write_prediction_table(table, str(tmp_path / "predictions"))
-    back = spark.read.parquet(str(tmp_path / "predictions"))
+    back = keep(table, "predictions", str(tmp_path))
     assert sorted(r.pair for r in back.collect()) == ["AUSDT", "BUSDT"]
     assert [r.predicted_price for r in back.filter("pair = 'AUSDT'").collect()] == [2.0]
     write_csv(table, str(tmp_path / "csv"))

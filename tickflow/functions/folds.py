@@ -111,9 +111,3 @@ def fold_sql(array_sql: str, spec: FoldSpec) -> str:
 def fold(array_column: str, spec: FoldSpec) -> Column:
     """The fold over the array column named ``array_column``; returns the final state."""
     return F.expr(fold_sql(f"`{array_column}`", spec))
-
-
-def rsi_value(state: Column, p: int) -> Column:
-    """RSI from the fold state; null when gains + losses is 0."""
-    g, lo = state[f"rsi{p}_g"], state[f"rsi{p}_l"]
-    return F.try_divide(F.lit(100.0) * g, g + lo)

@@ -88,11 +88,6 @@ def pair_to_coin(pair: Column) -> Column:
     return F.regexp_replace(no_usdt, "USD$", "")
 
 
-def round_half_away(c: Column, digits: int) -> Column:
-    """Round half away from zero (Spark's ``round``), keeping null."""
-    return F.round(c, digits)
-
-
 def window_start(ms: Column, size_ms: int | Column) -> Column:
     """Epoch-aligned window start of a time in ms (floor, also for negatives)."""
     size = size_ms if isinstance(size_ms, Column) else F.lit(size_ms)

@@ -85,11 +85,6 @@ def predictions_24h(table: DataFrame, now_ms: int | None = None) -> DataFrame:
     return rows.filter(F.col("ts_ms") > F.col("_now") - F.lit(DAY_MS)).select(*PREDICTION_COLUMNS)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write a frame as CSV files with a header row into a folder."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-
-
 def matched_predictions(table: DataFrame, candles: DataFrame) -> DataFrame:
     """Predictions with a finite price joined to the realised close (candle
     ending at predicted_ts_ms) and the base close (candle ending at ts_ms)."""

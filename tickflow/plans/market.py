@@ -12,6 +12,8 @@ from tickflow.operators import signals as S
 from tickflow.operators import strategy as Y
 from tickflow.operators import trades as T
 from tickflow.session import materialize, run_folder, use_utc
+from tickflow.sources.sinks import write_messages
+from tickflow.sources.stored import keep
 from tickflow.sources.tables import read_table
 
 DEFAULT_PAIR = "ORBXUSDT"
@@ -35,10 +37,12 @@ def minute_candles(spark: SparkSession, data_dir: str, pair: str | None = None)
 
 
 def all_candles(spark: SparkSession, data_dir: str, candle_seconds: int = 60) -> DataFrame:
-    """Final candles of one timeframe from both feeds, those built from trades winning."""
+    """Final candles of one timeframe from both feeds, one-minute candles built from trades winning."""
     use_utc(spark)
     messages = C.final_candles(read_table(spark, data_dir, "candle_updates"), candle_seconds)
-    return C.union_live_backfill(messages, C.ohlcv(clean_trades(spark, data_dir), candle_seconds)).drop("origin")
+    if candle_seconds != 60:
+        return messages
+    return C.union_live_backfill(messages, C.ohlcv(clean_trades(spark, data_dir), 60)).drop("origin")
 
 
 def indicators(spark: SparkSession, data_dir: str, pair: str | None = None, **only) -> DataFrame:
@@ -65,12 +69,22 @@ def normalize_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.normalize_trades(read_table(spark, data_dir, "trade_feed"))
 
 
-def ingest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_trades(spark, data_dir)
+def ingest_trades(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Clean trades, published in ``out``/messages, with invalid messages in ``out``/quarantine.
+
+    Without ``out``, a new folder under the checkpoint folder is taken.
+    """
+    out = out or run_folder(spark, "ingest_trades")
+    trades = clean_trades(spark, data_dir)
+    trades.write.mode("overwrite").parquet(f"{out}/trades")
+    trades = spark.read.schema(trades.schema).parquet(f"{out}/trades")
+    write_messages(T.trade_messages(trades), f"{out}/messages", "overwrite")
+    quarantine_trades(spark, data_dir).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return trades
 
 
-def trades_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.trades_table(clean_trades(spark, data_dir))
+def trades_table(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return keep(T.trades_table(clean_trades(spark, data_dir)), "trades", store)
 
 
 def trade_messages_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +93,8 @@ def trade_messages_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- candles -----------------------------------------------------------------
 
-def ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.ohlcv(clean_trades(spark, data_dir), 60)
+def ohlcv(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return keep(C.ohlcv(clean_trades(spark, data_dir), 60), "candles", store)
 
 
 def ohlcv_multi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +113,9 @@ def order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.order_flow(clean_trades(spark, data_dir), 60)
 
 
-def candle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def candle_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     use_utc(spark)
-    return C.candle_upsert(read_table(spark, data_dir, "candle_updates"))
+    return keep(C.candle_upsert(read_table(spark, data_dir, "candle_updates")), "message_candles", store)
 
 
 def union_live_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +126,8 @@ def union_live_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- indicators and views ----------------------------------------------------
 
-def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators(spark, data_dir)
+def technical_indicators(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return keep(indicators(spark, data_dir), "indicators", store)
 
 
 def scan_horizon(spark: SparkSession, data_dir: str, pair: str = DEFAULT_PAIR, candle_seconds: int = 60,

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import news as N
 from tickflow.operators.keys import latest_by_key
-from tickflow.session import use_utc
+from tickflow.session import run_folder, use_utc
+from tickflow.sources.sinks import write_messages
+from tickflow.sources.stored import keep
 from tickflow.sources.tables import read_table
 
 
@@ -15,8 +17,12 @@ def news_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.news_table(read_table(spark, data_dir, "news_feed"))
 
 
-def news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return news_table(spark, data_dir)
+def news_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The news table, upserted in ``store``; each post is published in ``store``/news-topic."""
+    store = store or run_folder(spark, "news_ingest")
+    posts = keep(news_table(spark, data_dir), "news", store)
+    write_messages(N.news_messages(posts), f"{store}/news-topic", "overwrite")
+    return posts
 
 
 def news_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +42,8 @@ def sentiment_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.news_sentiment(news_table(spark, data_dir), parsed)
 
 
-def news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment_table(spark, data_dir)
+def news_sentiment(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return keep(sentiment_table(spark, data_dir), "news_sentiment", store)
 
 
 def score_news(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from tickflow.operators import candles as C
 from tickflow.operators import predictions as P
 from tickflow.operators import drift as D
 from tickflow.plans.market import DEFAULT_PAIR, clean_trades
-from tickflow.session import use_utc
+from tickflow.session import run_folder, use_utc
+from tickflow.sources.sinks import write_csv
+from tickflow.sources.stored import keep
 from tickflow.sources.tables import read_table
 
 
@@ -17,8 +19,8 @@ def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.upsert_predictions(read_table(spark, data_dir, "prediction_log"))
 
 
-def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prediction_table(spark, data_dir)
+def upsert_predictions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return keep(prediction_table(spark, data_dir), "predictions", store)
 
 
 def latest_prediction(spark: SparkSession, data_dir: str, pair: str = DEFAULT_PAIR) -> DataFrame:
@@ -35,10 +37,12 @@ def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_predictions_24h(spark: SparkSession, data_dir: str, now_ms: int | None = None,
                            path: str | None = None) -> DataFrame:
-    """The last 24 h of predictions; written as CSV with a header when ``path`` is given."""
+    """The last 24 h of predictions, written to ``path`` as CSV files with a header.
+
+    Without ``path``, a new folder under the checkpoint folder is taken.
+    """
     rows = P.predictions_24h(prediction_table(spark, data_dir), now_ms)
-    if path:
-        P.export_csv(rows, path)
+    write_csv(rows, path or run_folder(spark, "export"))
     return rows
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import social as S
-from tickflow.session import use_utc
+from tickflow.session import run_folder, use_utc
+from tickflow.sources.sinks import write_messages
+from tickflow.sources.stored import keep
 from tickflow.sources.tables import read_table
 
 DEFAULT_COIN = "ORBX"
@@ -19,8 +21,12 @@ def social_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.social_metrics(read_table(spark, data_dir, "social_responses"))
 
 
-def social_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return social_table(spark, data_dir)
+def social_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The metrics table, upserted in ``store``; each row is published in ``store``/metrics-topic."""
+    store = store or run_folder(spark, "social_ingest")
+    metrics = keep(social_table(spark, data_dir), "social_metrics", store)
+    write_messages(S.metric_messages(metrics), f"{store}/metrics-topic", "overwrite")
+    return metrics
 
 
 def flatten_social(spark: SparkSession, data_dir: str) -> DataFrame:

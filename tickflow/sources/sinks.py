@@ -1,15 +1,11 @@
-"""Writers of the kept tables and topics.
+"""Writers of topics and exports.
 
-Topics are folders of JSON lines with a ``key`` and a ``value`` column (the
-message), partitioned by nothing; tables are Parquet, partitioned where the
-readers filter (pair for the prediction table, sorted by predicted time
-descending inside each partition, as its index is).
+Topics are folders of JSON lines with a ``key`` and a ``value`` column (the message).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_messages(messages: DataFrame, path: str, mode: str = "append") -> None:
@@ -17,13 +13,6 @@ def write_messages(messages: DataFrame, path: str, mode: str = "append") -> None
     messages.select("key", "value").write.mode(mode).json(path)
 
 
-def write_prediction_table(table: DataFrame, path: str) -> None:
-    """Store the prediction table partitioned by pair, newest target time first."""
-    (table.repartition("pair")
-        .sortWithinPartitions(F.col("predicted_ts_ms").desc())
-        .write.mode("overwrite").partitionBy("pair").parquet(path))
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV files with a header row in a folder."""
     df.write.mode("overwrite").option("header", True).csv(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickflow.schemas import RAW_TABLES
 
@@ -31,13 +32,13 @@ def stream_table(
     return reader.parquet(path)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``, empty where no job has written yet.
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType, kind: str = "parquet") -> DataFrame:
+    """The table of Parquet (or other) files at ``path``, empty where no job has written yet.
 
     Any other failure to read it is raised.
     """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(kind).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

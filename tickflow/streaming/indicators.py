@@ -1,53 +1,42 @@
 """Streaming indicator job: keeps the indicator table equal to the batch one.
 
-Every micro-batch first joins the candle log. The indicators of a candle depend on
-it and on the ``max_candles - 1`` candles before it, so a message changes rows from
-its own window on to as many windows later. Only those rows are computed again,
-with the batch job's kernel, whether the message is new, late or a revision.
+Each micro-batch brings the stored candles up to date: of a window's messages, the last
+emitted one stays. The indicators of a candle depend on it and on the ``max_candles - 1``
+candles before it, so only rows that near a message are computed again, with the batch
+job's kernel, whether the message is new, late or a revision. Only days that hold such
+rows are read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.operators.candles import final_candles
-from tickflow.operators.indicators import IndicatorConfig, technical_indicators
-
-
-def changed_rows(candles: DataFrame, messages: DataFrame, config: IndicatorConfig) -> DataFrame:
-    """Indicator rows of ``candles`` that may differ because of ``messages``."""
-    reach = config.max_candles - 1
-    keys = ["pair", "candle_seconds"]
-    span = messages.groupBy(*keys).agg(F.min("window_start_ms").alias("_first"), F.max("window_start_ms").alias("_last"))
-    rows = candles.join(span, keys)
-    start = F.col("window_start_ms")
-    order = Window.partitionBy(*keys)
-    earlier = rows.where(start < F.col("_first"))
-    earlier = earlier.withColumn("_n", F.row_number().over(order.orderBy(F.desc("window_start_ms"))))
-    later = rows.where(start > F.col("_last"))
-    later = later.withColumn("_n", F.row_number().over(order.orderBy("window_start_ms")))
-    inside = rows.where(start.between(F.col("_first"), F.col("_last"))).withColumn("_n", F.lit(0))
-    needed = earlier.unionByName(inside).unionByName(later).where(F.col("_n") <= reach)
-    computed = technical_indicators(needed.select(candles.columns), config)
-    # The earlier rows only serve as look-back.
-    return computed.join(span, keys).where(start >= F.col("_first")).select(computed.columns)
+from tickflow.operators.indicators import IndicatorConfig
+from tickflow.operators.keys import latest_by_key
+from tickflow.operators.refresh import refresh_indicators
+from tickflow.schemas import CANDLE_COLUMNS, CANDLE_KEY
+from tickflow.session import materialize
+from tickflow.sources.stored import StoredTable, day_of
 
 
 def indicator_writer(
-    log: str, table: str, config: IndicatorConfig, candle_seconds: int = 60
+    candles: StoredTable, indicators: StoredTable, config: IndicatorConfig, candle_seconds: int = 60
 ) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function that adds candle messages to ``log`` and changed indicator rows to ``table``.
+    """foreachBatch function that takes candle messages into ``candles`` and changed rows into ``indicators``.
 
-    Both are written as folder ``batch=<id>``, which a retried batch replaces.
+    A retried batch finds the same windows again, so nothing is lost or repeated.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("candle_seconds") == candle_seconds).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
-        spark = batch.sparkSession
-        messages = spark.read.schema(batch.schema).parquet(f"{log}/batch={batch_id}")
-        candles = final_candles(spark.read.schema(batch.schema).parquet(log), candle_seconds)
-        changed_rows(candles, messages, config).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        live = (F.col("topic") == "candles").alias("live")
+        messages = batch.where(F.col("candle_seconds") == candle_seconds).select(*CANDLE_COLUMNS, "emitted_ms", live)
+        last = materialize(latest_by_key(messages, CANDLE_KEY, ["emitted_ms", "live"]).withColumn("day", day_of(F.col("window_start_ms"))))
+        if last.isEmpty():
+            return
+        stored = candles.read(last).join(last, CANDLE_KEY, "left_semi")
+        candles.upsert(latest_by_key(stored.unionByName(last), CANDLE_KEY, ["emitted_ms", "live"]))
+        refresh_indicators(candles, indicators, last, config)
 
     return write
