@@ -8,7 +8,10 @@ pair.
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +19,8 @@ from pyspark.sql import functions as F
 from tickflow.functions.scalars import is_missing, pair_to_coin
 from tickflow.operators.keys import first_by_key, row_index, with_lookaround
 
+_log = logging.getLogger(__name__)
+
 HOUR_MS = 3_600_000
 DAY_SPAN = 86_400_000
 
@@ -34,6 +39,12 @@ TRAINING_FEATURES = [
 ]
 TRAIN_FRACTION = 0.8
 
+#: The features that models take by default, besides calendar and social ones: names of candle and indicator columns.
+BASE_FEATURES = [
+    "open", "high", "low", "close", "volume", "window_start_ms", "sma_7", "sma_14", "sma_21", "sma_50",
+    "ema_7", "ema_14", "ema_21", "ema_50", "rsi_7", "rsi_14", "rsi_21", "macd", "macd_signal", "macd_hist", "obv",
+]
+
 
 def time_feature_columns(ms: Column) -> dict[str, Column]:
     """Ten UTC calendar features of an epoch-ms column (needs a UTC session)."""
@@ -149,19 +160,27 @@ def feature_frame(indicators: DataFrame, metrics: DataFrame, horizon_seconds: in
     ).drop("_idx")
 
 
-TRAINING_COLUMNS = [
-    "pair", "window_start_ms", "close", "sma_7", "ema_7", "rsi_14", "macd", "hour",
-    "day_of_week", "sentiment", "sentiment_lag_1h", "target", "split",
-]
+def incomplete(columns: list[str]) -> Column:
+    """True when any of the columns, which are numbers, is null or NaN."""
+    return reduce(Column.__or__, [is_missing(F.col(c).cast("double")) for c in columns], F.lit(False))
 
 
-def incomplete(columns: list[str]) -> Column:
-    """True when any of the columns is null or NaN."""
-    cond = F.lit(False)
-    for c in columns:
-        col = F.col(c)
-        cond = cond | (is_missing(col) if c not in ("hour", "day_of_week") else col.isNull())
-    return cond
+def default_features(time: bool = True, social: bool = False) -> list[str]:
+    """The features models take by default, with calendar or social ones if wanted."""
+    return BASE_FEATURES + list(time_feature_columns(F.lit(0))) * time + SOCIAL_FEATURE_COLUMNS * social
+
+
+def select_features(frame: DataFrame, wanted: Sequence[str], required: Sequence[str] = ()) -> list[str]:
+    """Those of the ``wanted`` features that ``frame`` has; a warning names the others.
+
+    A missing one that is also ``required`` is an error.
+    """
+    missing = [name for name in dict.fromkeys([*wanted, *required]) if name not in frame.columns]
+    if set(missing) & set(required):
+        raise ValueError(f"required features are missing: {', '.join(n for n in missing if n in required)}")
+    if missing:
+        _log.warning("skipped features that don't exist: %s", ", ".join(missing))
+    return [name for name in dict.fromkeys(wanted) if name not in missing]
 
 
 def chronological_split(rows: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
@@ -176,14 +195,15 @@ def chronological_split(rows: DataFrame, fraction: float = TRAIN_FRACTION) -> Da
     return out.withColumn("split", F.when(F.col("row_idx") < cut, "train").otherwise("test"))
 
 
-def training_frame(features: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Cleaned, chronologically split training rows (TRAINING_COLUMNS plus
-    ``extra`` feature columns)."""
-    keep = TRAINING_FEATURES + ["target"] + (extra or [])
-    clean = features.filter(~incomplete(keep))
-    split = chronological_split(clean)
-    cols = TRAINING_COLUMNS + [c for c in (extra or []) if c not in TRAINING_COLUMNS]
-    return split.select(*cols, "row_idx", "n_rows")
+def training_frame(features: DataFrame, wanted: Sequence[str] = TRAINING_FEATURES, required: Sequence[str] = ()) -> DataFrame:
+    """Rows that have all ``wanted`` features and a target, split chronologically.
+
+    Features that ``features`` lacks are skipped with a warning, or an error if they are
+    ``required``. Also adds ``close``, ``row_idx`` and ``n_rows``.
+    """
+    kept = select_features(features, wanted, required)
+    split = chronological_split(features.filter(~incomplete([*kept, "target"])))
+    return split.select(*dict.fromkeys(["pair", "window_start_ms", "close", *kept, "target", "split", "row_idx", "n_rows"]))
 
 
 def missing_ratio(features: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ keyed state).
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -108,6 +110,19 @@ class IndicatorConfig:
 
 
 DEFAULT_CONFIG = IndicatorConfig()
+
+
+def config_for(columns: Iterable[str]) -> IndicatorConfig:
+    """The settings that compute those of ``columns`` that are indicators, and no others."""
+    columns = list(columns)
+    periods = lambda name: tuple(sorted({int(c[len(name) + 1 :]) for c in columns if re.fullmatch(rf"{name}_\d+", c)}))
+    has = lambda start: any(c.startswith(start) for c in columns)
+    default = IndicatorConfig()
+    return IndicatorConfig(
+        sma=periods("sma"), ema=periods("ema"), rsi=periods("rsi"), macd=default.macd if has("macd") else None,
+        bbands=default.bbands if has("bb_") else None, stochastic=default.stochastic if has("stoch_") else None,
+        atr=next(iter(periods("atr")), None), obv="obv" in columns,
+    )
 INDICATOR_COLUMNS = DEFAULT_CONFIG.columns()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +20,17 @@ from tickflow.session import materialize
 HORIZON_SECONDS = 300
 
 
-def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_frame(spark: SparkSession, data_dir: str, features: Sequence[str] = X.TRAINING_FEATURES) -> DataFrame:
     """Indicator rows over the candles of both feeds with time and social features
-    and the target, uncleaned."""
-    rows = materialize(I.technical_indicators(all_candles(spark, data_dir)))
-    return X.feature_frame(rows, social_table(spark, data_dir),
-                           HORIZON_SECONDS)
+    and the target, uncleaned; only indicators among ``features`` are computed."""
+    rows = materialize(I.technical_indicators(all_candles(spark, data_dir), I.config_for(features)))
+    return X.feature_frame(rows, social_table(spark, data_dir), HORIZON_SECONDS)
 
 
-def training_rows(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
+def training_rows(spark: SparkSession, data_dir: str, features: Sequence[str] = X.TRAINING_FEATURES,
+                  required: Sequence[str] = ()) -> DataFrame:
     """Cleaned, split training rows with their per-pair index and counts."""
-    return X.training_frame(feature_frame(spark, data_dir), extra)
+    return X.training_frame(feature_frame(spark, data_dir, features), features, required)
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +45,13 @@ def target_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.target_lead(minute_candles(spark, data_dir), HORIZON_SECONDS)
 
 
-def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_rows(spark, data_dir).select(*X.TRAINING_COLUMNS)
+def training_frame(spark: SparkSession, data_dir: str, features: Sequence[str] = X.TRAINING_FEATURES,
+                   required: Sequence[str] = ()) -> DataFrame:
+    """The rows models learn from and are tested on; an error if there are none."""
+    rows = materialize(training_rows(spark, data_dir, features, required).drop("row_idx", "n_rows"))
+    if rows.isEmpty():
+        raise ValueError("no row has all features and a target")
+    return rows
 
 
 def missing_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +71,7 @@ def backtest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.data_drift(indicator_table(spark, data_dir))
+    return D.data_drift(indicator_table(spark, data_dir, I.config_for(D.DRIFT_FEATURES)))
 
 
 def _with_target(spark: SparkSession, data_dir: str) -> DataFrame:
