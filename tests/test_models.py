@@ -1,44 +1,50 @@
-"""Model fitting, the acceptance gate, ensembles and the registry on synthetic rows."""
+"""Boosted trees, ensembles, the registry and inference. All rows are made up for the test."""
 
 from __future__ import annotations
 
-import math
-import random
-import tempfile
+import json
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tickflow.operators import features as X
 from tickflow.operators import models as M
-from tickflow.operators.features import TRAINING_FEATURES
-
-
-def _frame(spark, n=120, seed=3):
-    rnd = random.Random(seed)
-    rows, price = [], 100.0
-    for i in range(n):
-        price *= 1 + rnd.uniform(-0.002, 0.002)
-        feats = {"close": price, "sma_7": price * 0.999, "ema_7": price * 1.001, "rsi_14": 50 + rnd.uniform(-5, 5),
-                 "macd": rnd.uniform(-0.1, 0.1), "hour": i % 24, "day_of_week": i % 7,
-                 "sentiment": 50 + rnd.uniform(-10, 10), "sentiment_lag_1h": 50 + rnd.uniform(-10, 10)}
-        target = price * (1 + rnd.uniform(-0.001, 0.001))
-        split = "train" if i < int(n * 0.8) else "test"
-        rows.append(("SYNUSDT", 1_700_000_000_000 + i * 60_000, target, split, *[float(feats[f]) for f in TRAINING_FEATURES]))
-    cols = "pair string, window_start_ms bigint, target double, split string, " + \
-        ", ".join(f"{f} double" for f in TRAINING_FEATURES)
-    return spark.createDataFrame(rows, cols)
-
-
-def test_training_gate_and_registry(spark):
-    registry = tempfile.mkdtemp(prefix="registry-")
-    (r,) = M.train_models(_frame(spark), "huber", registry=registry).collect()
-    assert (r.n_train, r.n_test) == (96, 24)
-    assert r.model_mae is not None and math.isfinite(r.model_mae) and r.model_mae >= 0
-    assert r.accepted == ((r.model_mae - r.baseline_mae) / r.baseline_mae <= 0.5)
-    if r.accepted:
-        model, meta = M.load_registered(spark, registry, "SYNUSDT_60_300")
-        assert meta["features"] == TRAINING_FEATURES
-    assert spark.read.parquet(f"{registry}/runs").count() == 1
+from tickflow.operators import regression as R
+from tickflow.streaming import jobs
+
+FEATURES = ["close", "a"]
+START = 1_700_000_000_000
+
+
+def frame(spark, pairs=("AUSDT", "BUSD"), n=80):
+    make, rows = np.random.default_rng(3), []
+    for p, pair in enumerate(pairs):
+        for i in range(n):
+            close, a = 100.0 * 10**p + make.normal(), make.normal()
+            rows.append((pair, START + i * 60_000, i, n, "train" if i < n * 0.8 else "test", close, a, close + (2.0 if a > 0 else -1.0) * 10**p))
+    return spark.createDataFrame(rows, "pair string, window_start_ms long, row_idx long, n_rows long, split string, close double, a double, target double")
+
+
+def test_trees_learn_steps_of_all_pairs_at_once(spark):
+    rows = frame(spark)
+    moments = M.pair_moments(rows, FEATURES)
+    model = M.fit_trees(rows, FEATURES, moments, {"maxIter": 8, "maxDepth": 2, "stepSize": 0.5})
+    found = M.predict_trees(rows.where("split = 'test'"), model, moments, FEATURES)
+    off = {r.pair: r.off for r in found.groupBy("pair").agg(F.avg(F.abs(F.col("prediction") - F.col("target"))).alias("off")).collect()}
+    assert off["AUSDT"] < 0.3 and off["BUSD"] < 8
+    assert found.columns == [*rows.columns, "prediction"]
+
+
+def test_tree_search_is_seeded_and_within_its_ranges(spark, monkeypatch):
+    drawn = M.sample_parameters(200, 1)
+    assert drawn == M.sample_parameters(200, 1)
+    for name, (low, high, _) in M.TREE_RANGES.items():
+        values = [d[name] for d in drawn]
+        assert low <= min(values) < max(values) <= high and all(isinstance(v, type(low)) for v in values)
+    monkeypatch.setattr(M, "sample_parameters", lambda trials, seed: [{"maxIter": 1, "maxDepth": 0}, {"maxIter": 3, "maxDepth": 2}])
+    best, errors = M.search_trees(frame(spark), FEATURES, 2)
+    assert best["maxDepth"] == 2 and errors[1] < errors[0]
 
 
 def test_ensemble_weights_and_spread(spark):
@@ -46,40 +52,42 @@ def test_ensemble_weights_and_spread(spark):
     rows = M.ensemble_predictions(df, ["a", "b"], [1.0, 3.0]).collect()
     assert rows[0].ensemble == pytest.approx(2.5) and rows[0].spread == pytest.approx(1.0)
     assert rows[1].spread == pytest.approx(0.0)
-    with pytest.raises(ValueError):
-        M.ensemble_predictions(df, ["a", "b"], [1.0])
-    with pytest.raises(ValueError):
-        M.ensemble_predictions(df, [])
-
-
-def test_unknown_model_kind_is_an_error():
-    with pytest.raises(ValueError):
-        M.build_pipeline("forest", TRAINING_FEATURES)
-
-
-def test_tune_is_seeded_and_marks_the_best(spark):
-    from tickflow.operators.features import time_series_split
-
-    frame = _frame(spark).withColumn("row_idx", F.expr("cast((window_start_ms - 1700000000000) / 60000 as bigint)")) \
-        .withColumn("n_rows", F.lit(120))
-    folds = time_series_split(frame)
-    a = M.tune(frame, folds, "SYNUSDT", "huber", trials=2, seed=1).collect()
-    b = M.tune(frame, folds, "SYNUSDT", "huber", trials=2, seed=1).collect()
-    assert [r.params for r in a] == [r.params for r in b]
-    best = min(r.mean_mae for r in a)
-    assert [r.best for r in a] == [r.mean_mae == best for r in a]
-
-
-def test_predict_latest_skips_seen_windows(spark):
-    registry = tempfile.mkdtemp(prefix="registry-")
-    frame = _frame(spark)
-    M.train_models(frame, "huber", registry=registry)
-    if M.load_registered(spark, registry, "SYNUSDT_60_300") is None:
-        pytest.skip("model not accepted on this sample")
-    latest = frame.orderBy(F.col("window_start_ms").desc()).limit(1).drop("target", "split")
-    ws = latest.first().window_start_ms
-    (row,) = M.predict_latest(latest, registry).collect()
-    assert row.ts_ms == ws + 60_000 and row.predicted_ts_ms == ws + 360_000
-    assert row.model_name == "SYNUSDT_60_300" and math.isfinite(row.predicted_price)
-    seen = spark.createDataFrame([("SYNUSDT", ws + 60_000, "SYNUSDT_60_300")], "pair string, ts_ms bigint, model_name string")
-    assert M.predict_latest(latest, registry, seen).count() == 0
+    for columns, weights in ((["a", "b"], [1.0]), ([], None), (["a"], [0.0])):
+        with pytest.raises(ValueError):
+            M.ensemble_predictions(df, columns, weights)
+
+
+def test_accepted_models_are_registered_and_predict_each_window_once(spark, tmp_path):
+    rows = frame(spark)
+    # The second pair's baseline is made so good that its model can't be accepted.
+    baseline = spark.createDataFrame([("AUSDT", 1.5), ("BUSD", 1e-9)], "pair string, mae double")
+    models = R.fit_pairs(rows, FEATURES, trials=0)
+    report = {r.pair: r for r in R.judge(rows, models, baseline).collect()}
+    assert report["AUSDT"].accepted and not report["BUSD"].accepted and report["AUSDT"].n_test == 16
+    registry = str(tmp_path / "registry")
+    for version in ("1", "2"):
+        assert R.register(models, R.judge(rows, models, baseline), registry) == version
+    (saved,) = R.registered(spark, registry).collect()
+    assert (saved.model_name, saved.features, saved.version) == ("AUSDT_60_300", FEATURES, "2")
+    assert json.loads(saved.params)["epsilon"] == R.DEFAULT_SETTINGS[0]
+    assert spark.read.parquet(f"{registry}/runs").count() == 4
+
+    folders = [str(tmp_path / name) for name in ("features", "registry", "store", "checkpoint")]
+    live = rows.select("pair", "window_start_ms", "close", "row_idx", F.when(F.col("row_idx") != 5, F.col("a")).alias("a"))
+    live.where("row_idx < 30").coalesce(1).write.parquet(folders[0])
+    first = jobs.run_predictions(spark, *folders).toPandas()
+    live.where("row_idx between 20 and 39").coalesce(1).write.mode("append").parquet(folders[0])  # ten windows come again
+    second = jobs.run_predictions(spark, *folders).toPandas()
+    assert len(first) == 29 and len(second) == 39 and set(second.pair) == {"AUSDT"}
+    assert set(second.predicted_ts_ms - second.ts_ms) == {300_000} and set(second.model_version) == {"2"}
+    assert len(jobs.run_predictions(spark, *folders[:3], str(tmp_path / "again")).toPandas()) == 39
+
+
+def test_features_are_selected_reported_and_required(spark, caplog):
+    rows = frame(spark)
+    assert X.select_features(rows, ["a", "gone", "a", "close"]) == ["a", "close"] and "gone" in caplog.text
+    with pytest.raises(ValueError, match="gone"):
+        X.training_frame(rows, ["a"], required=["close", "gone"])
+    kept = X.training_frame(rows.drop("split", "row_idx", "n_rows"), ["a", "gone"])
+    assert kept.columns == ["pair", "window_start_ms", "close", "a", "target", "split", "row_idx", "n_rows"] and kept.count() == 160
+    assert len(X.default_features(time=False)) == 21 and len(X.default_features(social=True)) == 21 + 10 + 14

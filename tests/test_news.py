@@ -70,3 +70,25 @@ def test_keyword_scorer_reads_whole_text(spark):
         "currencies array<struct<code string, title string>>")
     got = sorted((r.id, r.coin, r.score) for r in N.score_news(posts).collect())
     assert got == [(1, "BTC", 1), (2, "ETH", -1), (2, "SOL", -1)]
+
+
+def test_news_features_know_only_the_past(spark):
+    """Made-up posts and answers: retries, two posts at one time, an answer before its post, and a day's end."""
+    day = 86_400_000
+    posts = [(1, 1_000), (2, 1_000), (3, 5_000), (4, 90_000)]
+    answers = [
+        (1, 1, 2_000, 0, "AAA", 1), (1, 1, 2_000, 1, "AAA", -1), (2, 1, 70_000, 0, "BBB", 1),  # the retry drops AAA
+        (3, 2, 60_000, 0, "AAA", 1), (4, 3, 4_000, 0, "AAA", 1), (5, 4, 90_000, 0, "AAA", -1), (6, 4, 90_000, 0, "AAA", 1),
+        (7, 2, 200_000, 0, "AAA", -1), (8, 9, 1, 0, "AAA", 1),
+    ]
+    news = spark.createDataFrame([(i, "t", ms) for i, ms in posts], "id long, title string, timestamp_ms long")
+    parsed = spark.createDataFrame(answers, "answer_id long, news_id long, answered_ms long, pos int, coin string, score int")
+    ends = [1_000, 2_000, 4_999, 5_000, 60_000, 70_000, 89_999, 90_000, 200_000, day + 999, day + 1_000, day + 5_000, day + 90_000]
+    candles = spark.createDataFrame([(p, e - 60_000, e) for p in ("AAAUSDT", "AAAUSD", "BBBUSD", "CCCUSDT") for e in ends], "pair string, window_start_ms long, window_end_ms long")
+    found = {(r.pair, r.window_start_ms + 60_000): tuple(r)[2:] for r in N.news_features(candles, N.score_periods(news, parsed)).collect()}
+    assert len(found) == 4 * len(ends)
+    for end in ends:
+        table = N.news_sentiment(news.where(f"timestamp_ms <= {end}"), parsed.where(f"answered_ms <= {end}"))
+        wanted = {r.coin: tuple(r)[1:] for r in N.sentiment_24h(table, end).collect()}
+        for pair, coin in (("AAAUSDT", "AAA"), ("AAAUSD", "AAA"), ("BBBUSD", "BBB"), ("CCCUSDT", "CCC")):
+            assert found[pair, end] == wanted.get(coin, (None, 0, 0, 0)), (pair, end)

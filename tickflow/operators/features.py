@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.scalars import is_missing, pair_to_coin
 from tickflow.operators.keys import first_by_key, row_index, with_lookaround
+from tickflow.session import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -202,8 +203,10 @@ def training_frame(features: DataFrame, wanted: Sequence[str] = TRAINING_FEATURE
     ``required``. Also adds ``close``, ``row_idx`` and ``n_rows``.
     """
     kept = select_features(features, wanted, required)
-    split = chronological_split(features.filter(~incomplete([*kept, "target"])))
-    return split.select(*dict.fromkeys(["pair", "window_start_ms", "close", *kept, "target", "split", "row_idx", "n_rows"]))
+    columns = list(dict.fromkeys(["pair", "window_start_ms", "close", *kept, "target"]))
+    # Stored, as the split reads the rows several times.
+    complete = materialize(features.filter(~incomplete([*kept, "target"])).select(columns))
+    return chronological_split(complete).select(*columns, "split", "row_idx", "n_rows")
 
 
 def missing_ratio(features: DataFrame) -> DataFrame:

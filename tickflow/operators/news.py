@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.scalars import ms_from_iso, strip_ws
-from tickflow.operators.keys import latest_by_key, running_max
+from tickflow.functions.scalars import ms_from_iso, pair_to_coin, strip_ws
+from tickflow.operators.keys import latest_by_key, running_max, running_sum
 
 DAY_MS = 86_400_000
 
@@ -152,6 +152,50 @@ def sentiment_24h(sentiment: DataFrame, now_ms: int | None = None) -> DataFrame:
     )
 
 
+def score_periods(news: DataFrame, parsed: DataFrame) -> DataFrame:
+    """From when until before when each score stood in the news-sentiment table: (coin, timestamp_ms, since, until, score).
+
+    A post's answer stands until the next one to that post, and of rows with one key the
+    one that ``news_sentiment`` would keep at that time.
+    """
+    titled = news.filter(strip_ws(F.coalesce(F.col("title"), F.lit(""))) != "").select(F.col("id").alias("news_id"), "timestamp_ms")
+    joined = parsed.join(titled, "news_id")
+    answers = joined.select("news_id", "answered_ms", "answer_id").distinct()
+    later = F.lead("answered_ms").over(Window.partitionBy("news_id").orderBy("answered_ms", "answer_id"))
+    rows = joined.join(answers.withColumn("until", F.coalesce(later, F.lit(2**62))), ["news_id", "answered_ms", "answer_id"])
+    rows = rows.withColumn("since", F.greatest("answered_ms", "timestamp_ms")).where("since < until")
+    versions = F.array_sort(F.collect_list(F.struct("answered_ms", "answer_id", "pos", "since", "until", "score")))
+    keyed = rows.groupBy("coin", "timestamp_ms").agg(versions.alias("v"))
+    times = F.array_sort(F.array_distinct(F.concat(F.transform("v", lambda v: v.since), F.transform("v", lambda v: v.until))))
+    periods = keyed.withColumn("t", times).withColumn("i", F.explode(F.sequence(F.lit(0), F.size("t") - 2)))
+    since, until = F.get("t", F.col("i")), F.get("t", F.col("i") + 1)
+    standing = F.filter("v", lambda v: (v.since <= F.col("since")) & (v.until > F.col("since")))
+    periods = periods.withColumns({"since": since, "until": until}).withColumn("score", F.element_at(F.when(F.size(standing) > 0, standing), -1).score)
+    return periods.where("score is not null").select("coin", "timestamp_ms", "since", "until", "score")
+
+
+def news_features(candles: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each candle with its coin's scores of the 24 hours before its end, as known at that moment.
+
+    A score enters the coin's running totals when it was known and leaves them when it was
+    replaced or a day old, so no candle is ever paired with single scores.
+    """
+    kept = periods.withColumn("until", F.least("until", F.col("timestamp_ms") + DAY_MS)).where("since < until")
+    moves = F.array(F.struct(F.col("since").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("sign")))
+    moves = kept.withColumn("m", F.explode(moves)).where(F.col("m.at") < 2**61)
+    sums = {"score": F.col("score"), "bullish": (F.col("score") > 0).cast("int"), "bearish": (F.col("score") < 0).cast("int"), "total": F.lit(1)}
+    # At one moment, scores come before candles.
+    moves = moves.groupBy("coin", (F.col("m.at") * 2).alias("at")).agg(*[F.sum(c * F.col("m.sign")).alias(n) for n, c in sums.items()])
+    ends = candles.select(pair_to_coin(F.col("pair")).alias("coin"), (F.col("window_end_ms") * 2 + 1).alias("at"), "pair", "window_start_ms")
+    both = moves.unionByName(ends, allowMissingColumns=True).fillna(0, list(sums))
+    known = running_sum(both, "coin", "at", list(sums), 2 * DAY_MS, [f"_{n}" for n in sums]).where("window_start_ms is not null")
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+    return known.select(
+        "pair", "window_start_ms", F.try_divide(F.col("_score").cast("double"), F.col("_total")).alias("avg_sentiment"),
+        count("_bullish").alias("bullish_count"), count("_bearish").alias("bearish_count"), count("_total").alias("total_count"),
+    )
+
+
 def news_stats(news: DataFrame) -> DataFrame:
     """Total posts and distinct UTC days with posts."""
     day = F.floor(F.col("timestamp_ms") / F.lit(DAY_MS))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow.operators import candles as C
 from tickflow.operators import news as N
 from tickflow.operators.keys import latest_by_key
-from tickflow.session import run_folder, use_utc
+from tickflow.plans.market import clean_trades
+from tickflow.session import materialize, run_folder, use_utc
 from tickflow.sources.sinks import write_messages
 from tickflow.sources.stored import keep
 from tickflow.sources.tables import read_table
@@ -62,6 +64,13 @@ def sentiment_24h(spark: SparkSession, data_dir: str, now_ms: int | None = None)
     return N.sentiment_24h(sentiment_table(spark, data_dir), now_ms)
 
 
+def news_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trade-built candle with its coin's news sentiment of the last 24 hours, without look-ahead."""
+    parsed = N.parse_answers(read_table(spark, data_dir, "sentiment_answers"))
+    periods = materialize(N.score_periods(news_table(spark, data_dir), parsed))
+    return N.news_features(materialize(C.ohlcv(clean_trades(spark, data_dir), 60)), periods)
+
+
 def news_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.news_stats(news_table(spark, data_dir))
 

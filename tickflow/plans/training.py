@@ -23,7 +23,8 @@ HORIZON_SECONDS = 300
 def feature_frame(spark: SparkSession, data_dir: str, features: Sequence[str] = X.TRAINING_FEATURES) -> DataFrame:
     """Indicator rows over the candles of both feeds with time and social features
     and the target, uncleaned; only indicators among ``features`` are computed."""
-    rows = materialize(I.technical_indicators(all_candles(spark, data_dir), I.config_for(features)))
+    candles = materialize(all_candles(spark, data_dir))
+    rows = materialize(I.technical_indicators(candles, I.config_for(features)))
     return X.feature_frame(rows, social_table(spark, data_dir), HORIZON_SECONDS)
 
 
