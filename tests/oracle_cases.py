@@ -43,6 +43,7 @@ CASES = {
     "recent_predictions": (predictions.recent_predictions, ["rank"]),
     "export_predictions_24h": (predictions.export_predictions_24h, ["pair", "ts_ms", "model_name"]),
     "prediction_accuracy": (predictions.prediction_accuracy, ["model_name"]),
+    "version_comparison": (predictions.version_comparison, ["model_name", "version_a", "version_b"]),
     "prediction_band": (predictions.prediction_band, ["pair", "predicted_ts_ms"]),
     "performance": (predictions.performance, ["model_name", "period"]),
     "social_ingest": (social.social_ingest, ["coin", "time_ms"]),

@@ -122,3 +122,35 @@ def test_quantiles_of_a_column_that_mostly_holds_one_value(spark):
     got = exact_quantiles(rows, ["x"], [0.25, 0.7, 0.75])["x"]
     assert got["n"] == 1001
     assert [got[p] for p in (0.25, 0.7, 0.75)] == [0.0, 1.0, 51.0]
+
+
+def test_categorical_drift_equals_a_plain_calculation(spark):
+    mixes = {
+        "a": (["x"] * 40 + ["y"] * 30 + ["z"] * 30, ["x"] * 70 + ["y"] * 25 + ["w"] * 5), "one": (["x"] * 5, ["x"] * 5),
+        "same": (["x", "y"] * 50, ["x", "y"] * 50), "big": (["x"] * 900 + ["y"] * 300, ["x"] * 600 + ["y"] * 600), "half": ([None] * 4, ["x"] * 4),
+    }
+    rows = [(p, i, label) for p, (first, second) in mixes.items() for i, label in enumerate(first + second)]
+    found = {r.pair: r for r in D.categorical_drift(spark.createDataFrame(rows, "pair string, window_start_ms long, mood string"), ["mood"]).collect()}
+    assert set(found) == {"a", "one", "same", "big"}
+    table = np.array([[40, 30, 30, 0], [70, 25, 0, 5]])
+    expected = table.sum(0) / 2
+    chi = ((table - expected) ** 2 / expected).sum()
+    x = np.linspace(chi, 400, 2_000_001)  # the density of three degrees of freedom
+    tail = np.trapezoid(np.sqrt(x) * np.exp(-x / 2) / (2**1.5 * math.gamma(1.5)), x)
+    assert found["a"].statistic == pytest.approx(chi) and found["a"].p_value == pytest.approx(tail, rel=1e-4) and found["a"].drifted
+    assert (found["one"].statistic, found["one"].p_value, found["one"].drifted) == (0, 1, False) and found["same"].p_value == 1
+    p, q = np.array([0.75, 0.25]), np.array([0.5, 0.5])
+    distance = math.sqrt(sum((v * np.log(2 * v / (p + q))).sum() for v in (p, q)) / 2)
+    assert found["big"].method == "js" and found["big"].statistic == pytest.approx(distance) and found["big"].drifted and found["big"].p_value is None
+
+
+def test_performance_against_a_given_baseline(spark):
+    rows = spark.createDataFrame([("m", t, 103.0, 100.0, 100.0) for t in range(20)], "model_name string, ts_ms bigint, pred double, realised double, base double")
+    degraded = lambda mae: {r.period: r.degraded for r in D.performance(rows, mae).collect()}["current"]
+    assert (degraded(None), degraded(2.0), degraded(2.9), degraded(0.0)) == (False, True, False, None)
+
+
+def test_drift_of_one_named_feature(spark):
+    rows = spark.createDataFrame([("p", t, float(t), 1.0) for t in range(100)], "pair string, window_start_ms long, x double, y double")
+    (found,) = D.feature_drift(rows, "x").collect()
+    assert found.feature == "x" and found.drifted and found.statistic == 1.0

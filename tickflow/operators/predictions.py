@@ -149,6 +149,27 @@ def realised_prices(table: DataFrame, candles: DataFrame) -> DataFrame:
                       ["pair", "predicted_ts_ms"])
 
 
+def version_comparison(log: DataFrame, candles: DataFrame) -> DataFrame:
+    """Errors of each two versions of a model on the predictions that both made.
+
+    Of one version's writes for a prediction the last counts. ``t_stat`` is that of a
+    paired test, positive if ``version_b`` is nearer to the price.
+    """
+    key = ["pair", "ts_ms", "model_name"]
+    written = log.where(is_finite(F.col("predicted_price")) & F.col("model_version").isNotNull())
+    last = latest_by_key(written.select(*key, "model_version", "predicted_price", "predicted_ts_ms", "written_ms"), [*key, "model_version"], ["written_ms"])
+    error = F.abs(F.col("predicted_price") - F.col("realised"))
+    # A prediction has few versions, so its pairs of them are few.
+    versions = realised_prices(last, candles).groupBy(*key).agg(F.array_sort(F.collect_list(F.struct(F.col("model_version").alias("v"), error.alias("e")))).alias("b"))
+    first = versions.select("model_name", F.posexplode("b").alias("i", "a"), "b")
+    pairs = first.select("model_name", "a", F.explode(F.slice("b", F.col("i") + 2, F.size("b"))).alias("b"))
+    d, n = F.col("a.e") - F.col("b.e"), F.col("n")
+    out = pairs.groupBy("model_name", F.col("a.v").alias("version_a"), F.col("b.v").alias("version_b")).agg(
+        F.count("*").alias("n"), F.avg("a.e").alias("mae_a"), F.avg("b.e").alias("mae_b"), F.avg((d > 0).cast("double")).alias("b_closer"),
+        F.avg(d).alias("_mean"), F.stddev_samp(d).alias("_s"))
+    return out.withColumn("t_stat", F.when((n > 1) & (F.col("_s") > 0), F.col("_mean") / (F.col("_s") / F.sqrt(n)))).drop("_mean", "_s")
+
+
 def conformal_intervals(realised: DataFrame) -> DataFrame:
     """A 90 % interval around each newer prediction from the same model's earlier errors.
 

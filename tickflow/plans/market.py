@@ -9,11 +9,12 @@ from tickflow.operators import candles as C
 from tickflow.operators import indicators as I
 from tickflow.operators import predictions as P
 from tickflow.operators import signals as S
+from tickflow.operators.refresh import rows_in_reach
 from tickflow.operators import strategy as Y
 from tickflow.operators import trades as T
 from tickflow.session import materialize, run_folder, use_utc
 from tickflow.sources.sinks import write_messages
-from tickflow.sources.stored import keep
+from tickflow.sources.stored import day_of, keep
 from tickflow.sources.tables import read_table
 
 DEFAULT_PAIR = "ORBXUSDT"
@@ -152,7 +153,12 @@ def bb_width(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.latest_indicators(indicators(spark, data_dir))
+    """The newest row of every pair, computed from the days that hold its last candles."""
+    candles = materialize(minute_candles(spark, data_dir).withColumn("day", day_of(F.col("window_start_ms"))))
+    newest = candles.groupBy("pair", "candle_seconds").agg(F.max("day").alias("day"))
+    days = rows_in_reach(candles, newest, I.DEFAULT_CONFIG.max_candles - 1)
+    near = candles.join(days, ["pair", "candle_seconds", "day"], "left_semi")
+    return S.latest_indicators(I.technical_indicators(near))
 
 
 def rsi_signals(spark: SparkSession, data_dir: str) -> DataFrame:

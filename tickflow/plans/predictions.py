@@ -63,6 +63,12 @@ def performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.performance(matched_predictions(spark, data_dir))
 
 
+def version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which version of each model should serve, by its errors on the same predictions."""
+    candles = C.ohlcv(clean_trades(spark, data_dir), 60)
+    return P.version_comparison(read_table(spark, data_dir, "prediction_log"), candles)
+
+
 def conformal_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     candles = C.ohlcv(clean_trades(spark, data_dir), 60)
     return P.conformal_intervals(P.realised_prices(prediction_table(spark, data_dir), candles))

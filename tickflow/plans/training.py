@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tickflow.operators import features as X
 from tickflow.operators import candles as C
 from tickflow.operators import indicators as I
 from tickflow.operators import predictions as P
+from tickflow.operators import signals as S
 from tickflow.plans.market import all_candles, clean_trades, indicator_table, minute_candles
 from tickflow.plans.predictions import matched_predictions
 from tickflow.plans.social import social_table
@@ -75,6 +77,16 @@ def data_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.data_drift(indicator_table(spark, data_dir, I.config_for(D.DRIFT_FEATURES)))
 
 
+def signal_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the mix of trading signals of each pair has changed between the halves of its rows."""
+    names = ["sma_7", "sma_21", "ema_7", "ema_21", "rsi_14", "macd", "bb_upper"]
+    rows = indicator_table(spark, data_dir, I.config_for(names))
+    views = {"rsi_signal": S.rsi_signals, "macd_trend": S.macd_signals, "bb_position": S.bbands_position, "trend": S.trend_analysis}
+    key = ["pair", "window_start_ms"]
+    labels = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [view(rows).select(*key, name) for name, view in views.items()], rows.select(key))
+    return D.categorical_drift(labels.groupBy(*key).agg(*[F.max(name).alias(name) for name in views]), list(views))
+
+
 def _with_target(spark: SparkSession, data_dir: str) -> DataFrame:
     candles = minute_candles(spark, data_dir).select("pair", "window_start_ms", "close")
     return X.target_lead(candles, HORIZON_SECONDS)
