@@ -8,25 +8,22 @@ from functools import lru_cache
 import numpy as np
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_MARK = 1 << 24
 
 
 @lru_cache(maxsize=1)
 def _letter_codes() -> np.ndarray:
-    """Code point -> its lower-case letter; 0 for all but letters and combining marks."""
+    """Code point -> its lower-case letter; combining marks have ``_MARK`` added, all others are 0."""
     codes = np.zeros(0x32000, np.uint32)
     for code in range(len(codes)):
         char = chr(code)
-        if char.isalpha() or unicodedata.category(char)[0] == "M":
+        if char.isalpha():
             codes[code] = ord(char.lower()[0])
+        elif unicodedata.category(char)[0] == "M":
+            codes[code] = code + _MARK
     return codes
 
 
-@lru_cache(maxsize=1)
-def _marks() -> np.ndarray:
-    """Which code points are combining marks."""
-    return np.array([unicodedata.category(chr(code))[0] == "M" for code in range(0x32000)])
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values over their whole range."""
     values = (values ^ (values >> np.uint64(32))) * _MIX
@@ -44,14 +41,13 @@ class Words:
         joined = "\n".join(text or "" for text in texts) + "\n"
         table = _letter_codes()
         points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
-        points = np.minimum(points, len(table) - 1)
-        codes = table[points]
+        codes = table[np.minimum(points, len(table) - 1)]
         letter = codes > 0
-        mark = _marks()[points]
+        mark = codes >= _MARK
         if mark.any():  # emoji carry marks without a letter
-            base = np.maximum.accumulate(np.where(mark, 0, np.arange(len(points))))
-            letter &= ~mark | (letter & ~mark)[base]
-            codes = np.where(letter, codes, 0)
+            base = np.maximum.accumulate(np.where(mark, 0, np.arange(len(codes))))
+            letter &= (letter & ~mark)[base]
+            codes = np.where(letter, codes & (_MARK - 1), 0).astype(np.uint32)
         begins = letter.copy()
         begins[1:] &= ~letter[:-1]
         ends = np.cumsum([len(text or "") + 1 for text in texts])
