@@ -12,6 +12,7 @@ CASES = {
     "ohlcv_rollup": (market.ohlcv_rollup, ["pair", "window_start_ms", "candle_seconds"]),
     "vwap": (market.vwap, ["pair", "window_start_ms", "candle_seconds"]),
     "order_flow": (market.order_flow, ["pair", "window_start_ms"]),
+    "market_anomalies": (market.market_anomalies, ["pair", "window_start_ms"]),
     "scan_horizon": (market.scan_horizon, ["window_start_ms"]),
     "candle_upsert": (market.candle_upsert, ["pair", "window_start_ms", "candle_seconds"]),
     "union_live_backfill": (market.union_live_backfill, ["pair", "window_start_ms", "candle_seconds"]),
@@ -35,6 +36,7 @@ CASES = {
     "parse_sentiment": (news.parse_sentiment, None),
     "news_sentiment": (news.news_sentiment, ["coin", "timestamp_ms"]),
     "sentiment_24h": (news.sentiment_24h, ["coin"]),
+    "news_impact": (news.news_impact, ["pair", "horizon_min"]),
     "news_stats": (news.news_stats, None),
     "latest_sentiment": (news.latest_sentiment, ["coin"]),
     "upsert_predictions": (predictions.upsert_predictions, ["pair", "ts_ms", "model_name"]),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.operators import anomalies as A
 from tickflow.operators import candles as C
 from tickflow.operators import indicators as I
 from tickflow.operators import predictions as P
@@ -114,6 +115,11 @@ def order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.order_flow(clean_trades(spark, data_dir), 60)
 
 
+def market_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes, jumps and unusual volume in the candles built from trades."""
+    return A.market_anomalies(C.ohlcv(clean_trades(spark, data_dir), 60))
+
+
 def candle_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     use_utc(spark)
     return keep(C.candle_upsert(read_table(spark, data_dir, "candle_updates")), "message_candles", store)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickflow.operators import candles as C
 from tickflow.operators import news as N
 from tickflow.operators.keys import latest_by_key
+from tickflow.operators.news_impact import news_impact as impact_of_news
 from tickflow.plans.market import clean_trades
 from tickflow.session import materialize, run_folder, use_utc
 from tickflow.sources.sinks import write_messages
@@ -71,6 +72,12 @@ def news_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.news_features(materialize(C.ohlcv(clean_trades(spark, data_dir), 60)), periods)
 
 
+def news_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's price change around scored news, over four horizons."""
+    candles = materialize(C.ohlcv(clean_trades(spark, data_dir), 60))
+    return impact_of_news(candles, sentiment_table(spark, data_dir))
+
+
 def news_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.news_stats(news_table(spark, data_dir))
 
