@@ -133,23 +133,25 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, rows: int = 1_500, characters: int = 600, seed: int = 5) -> LanguageModel:
-    """Learn from texts with a ``lang``: about ``rows`` of each language, a passage of each.
+    """Learn from texts with a ``lang``: about ``rows`` passages of each language.
 
-    A passage has up to ``characters`` characters from a place set by the document's
-    id. Rows without text or language teach nothing. Passages are strung together
-    in random order, so the transitions see languages change within a text.
+    Whole texts are cut into passages of ``characters`` characters, each of which is as
+    likely to be taken as any other of its language. Rows without text or language teach
+    nothing. Passages are strung together in random order, so the transitions see
+    languages change within a text.
     """
     known = docs.where("lang is not null and text is not null").withColumn("lang", F.col("lang").cast("string"))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = known.withColumn("passages", F.greatest(F.ceil(F.length("text") / characters), F.lit(1)).cast("int"))
+    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.sum("passages").alias("n")).collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((1, 0)), np.zeros((1, 0)), np.zeros((0, 0)), np.zeros(0))
-    part = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, rows / counts[lang]))])
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    room = F.greatest(F.length("text") - characters, F.lit(0)) + 1
-    at = F.pmod(F.xxhash64("doc_id"), room).cast("int") + 1
-    picked = known.where(chance < part[F.col("lang")]).select("doc_id", "lang", F.substring("text", at, F.lit(characters)).alias("t"))
-    sample = sorted(picked.limit(2 * rows * len(languages)).collect())
+    least = F.create_map(*[F.lit(x) for lang in languages for x in (lang, int((1 << 20) * min(1.0, rows / counts[lang])))])
+    chance = lambda place: F.pmod(F.xxhash64("doc_id", place, F.lit(seed)), F.lit(1 << 20))
+    places = F.filter(F.sequence(F.lit(0), F.col("passages") - 1), lambda place: chance(place) < F.col("least"))
+    picked = known.withColumn("least", least[F.col("lang")]).select("doc_id", "lang", "text", F.explode(places).alias("place"))
+    passage = F.substring("text", F.col("place") * characters + 1, F.lit(characters)).alias("t")
+    sample = sorted(picked.select("doc_id", "place", "lang", passage).limit(2 * rows * len(languages)).collect(), key=str)
     order = np.random.default_rng(seed).permutation(len(sample))
     texts = [sample[i]["t"] for i in order]
     labels = np.array([languages.index(sample[i]["lang"]) for i in order])
