@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,20 +17,54 @@ DAY_MS = 86_400_000
 TO_DEVIATION = 1.4826
 
 
+def _median(ordered: list[float]) -> float:
+    half = len(ordered) // 2
+    return ordered[half] if len(ordered) % 2 else (ordered[half - 1] + ordered[half]) / 2
+
+
+def _median_distance(ordered: list[float], middle: float) -> float:
+    """Median of the distances of ``ordered`` values from ``middle``.
+
+    The nearer half of them lie side by side, so a binary search finds where it begins.
+    """
+    n, nearer = len(ordered), (len(ordered) + 1) // 2
+    low, high = 0, n - nearer
+    while low < high:
+        at = (low + high) // 2
+        if middle - ordered[at] > ordered[at + nearer] - middle:
+            low = at + 1
+        else:
+            high = at
+    end = low + nearer
+    distance = max(middle - ordered[low], ordered[end - 1] - middle)
+    if n % 2:
+        return distance
+    following = [middle - ordered[low - 1]] * (low > 0) + [x - middle for x in ordered[end : end + 1]]
+    return (distance + min(following)) / 2
+
+
 def robust_scores(times: np.ndarray, values: np.ndarray, of: np.ndarray, span: int, fewest: int) -> np.ndarray:
     """How many robust deviations the values at the places ``of`` lie from the median of their past.
 
-    The past of a value are those up to ``span`` before it in ``times``, which ascend. NaN
-    where it has fewer than ``fewest`` values, or no spread. NaN values are skipped.
+    The past of a value are those up to ``span`` before it in ``times``, which ascend like
+    ``of``. NaN where it has fewer than ``fewest`` values, or no spread. NaN values are
+    skipped. The past is kept in order from one value to the next, and not sorted for each.
     """
     scores = np.full(len(of), np.nan)
     known = ~np.isnan(values)
-    at, past = times[known], values[known]
-    starts, ends = np.searchsorted(at, times[of] - span), np.searchsorted(at, times[of])
+    at, past = times[known], values[known].tolist()
+    starts, ends = np.searchsorted(at, times[of] - span).tolist(), np.searchsorted(at, times[of]).tolist()
+    ordered: list[float] = []
+    first = last = 0
     for i, (start, end) in enumerate(zip(starts, ends)):
+        for x in past[last:end]:
+            insort(ordered, x)
+        for x in past[first:start]:
+            del ordered[bisect_left(ordered, x)]
+        first, last = start, end
         if end - start >= fewest:
-            middle = np.median(past[start:end])
-            spread = np.median(np.abs(past[start:end] - middle))
+            middle = _median(ordered)
+            spread = _median_distance(ordered, middle)
             if spread > 0:
                 scores[i] = (values[of[i]] - middle) / (TO_DEVIATION * spread)
     return scores
