@@ -39,3 +39,11 @@ def test_indicator_service_takes_the_last_message_of_a_window(spark, tmp_path):
     found = {r.window_start_ms // 60_000: json.loads(r.value) for r in made.collect()}
     assert sorted(found) == list(range(8)) and list(found[7]) == [*CANDLE_COLUMNS, *INDICATOR_COLUMNS]
     assert found[7]["sma_7"] == 14 and found[0]["sma_7"] is None and found[7]["low"] is None
+
+
+def test_messages_are_not_decoded_again_to_filter_them(spark):
+    from tickflow.operators import topics as O
+
+    for part in O.decode(topic(spark, [""]).repartition(2), O.TRADE_MESSAGE, O.TRADE_NEEDS):
+        plan = part._jdf.queryExecution().optimizedPlan().toString()
+        assert "from_json" in plan and not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]

@@ -132,3 +132,8 @@ def test_fold_trades_applies_the_rule_in_trade_order(spark):
                                          "is_buyer_maker boolean, received_ms long")
     digits = C.fold_trades(trades, F.lit(0.0), lambda value, trade: value * 10 + trade["price"]).collect()
     assert [(r.pair, r.window_start_ms, r.value) for r in digits] == [("A", 0, 457.0)]
+
+
+def test_trades_are_not_parsed_again_to_filter_them(spark):
+    plan = T.valid_trades(_feed(spark, [{}]).repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan and not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]

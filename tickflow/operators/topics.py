@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tickflow.functions.scalars import finite_or_null
+from tickflow.functions.scalars import finite_or_null, where_computed
 from tickflow.operators.candles import ohlcv
 from tickflow.operators.indicators import DEFAULT_CONFIG, IndicatorConfig, technical_indicators
 from tickflow.operators.keys import latest_by_key
@@ -38,7 +38,8 @@ def decode(topic: DataFrame, schema: str, needs: list[str]) -> tuple[DataFrame,
     incomplete = F.exists(F.array(*[F.col(f"_m.{name}").isNull() for name in needs]), lambda missing: missing)
     reason = F.when(F.coalesce(unreadable, F.lit(True)), "unreadable").when(incomplete, "incomplete")
     read = read.withColumn("reason", reason)
-    return read.where("reason is null").select("_m.*", "offset").drop("_corrupt"), read.where("reason is not null").select("value", "offset", "reason")
+    fine, aside = where_computed(read, F.col("reason").isNull()), where_computed(read, F.col("reason").isNotNull())
+    return fine.select("_m.*", "offset").drop("_corrupt"), aside.select("value", "offset", "reason")
 
 
 def messages(rows: DataFrame) -> DataFrame:
