@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from brute import indicator_table
+from tickflow.functions import indicator_kernel as kernel
 from tickflow.operators import indicators as I
 
 STEP = 60_000
@@ -118,3 +121,12 @@ def test_obv_all_time_is_a_running_sum(spark, candles):
             want = None if broken else total
             g = got[(pair, r.window_start_ms)]
             assert (g is None and want is None) or math.isclose(g, want, rel_tol=1e-9), (pair, i, g, want)
+
+
+def test_kernel_lays_out_no_matrix_of_windows():
+    close = 100 + np.random.default_rng(1).normal(size=20_000).cumsum()
+    tracemalloc.start()
+    kernel.compute(close + 1, close - 1, close, close, np.arange(len(close)), I.DEFAULT_CONFIG)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < I.DEFAULT_CONFIG.max_candles * close.nbytes
