@@ -8,9 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tickflow.operators import candles as C
 from tickflow.operators import features as X
+from tickflow.operators import indicators as I
 from tickflow.operators import models as M
 from tickflow.operators import regression as R
+from tickflow.plans import models
+from tickflow.plans.market import clean_trades
 from tickflow.streaming import jobs
 
 FEATURES = ["close", "a"]
@@ -91,3 +95,13 @@ def test_features_are_selected_reported_and_required(spark, caplog):
     kept = X.training_frame(rows.drop("split", "row_idx", "n_rows"), ["a", "gone"])
     assert kept.columns == ["pair", "window_start_ms", "close", "a", "target", "split", "row_idx", "n_rows"] and kept.count() == 160
     assert len(X.default_features(time=False)) == 21 and len(X.default_features(social=True)) == 21 + 10 + 14
+
+
+def test_latest_features_come_from_recent_candles(spark, sf0001, monkeypatch):
+    whole = models.trade_feature_frame(spark, sf0001).toPandas().sort_values("window_start_ms").groupby("pair").tail(1).set_index("pair")
+    compute, given = I.technical_indicators, []
+    monkeypatch.setattr(I, "technical_indicators", lambda rows, config: given.append(rows.count()) or compute(rows, config))
+    latest = models.latest_feature_rows(spark, sf0001).toPandas().set_index("pair")
+    assert len(latest) and given[0] < C.ohlcv(clean_trades(spark, sf0001)).count()
+    for name in ("window_start_ms", "close", "sma_7", "ema_7", "rsi_14", "macd"):
+        assert latest[name].to_numpy() == pytest.approx(whole.loc[latest.index, name].to_numpy(), rel=1e-9)
