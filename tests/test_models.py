@@ -13,8 +13,9 @@ from tickflow.operators import features as X
 from tickflow.operators import indicators as I
 from tickflow.operators import models as M
 from tickflow.operators import regression as R
-from tickflow.plans import models
+from tickflow.plans import models, training
 from tickflow.plans.market import clean_trades
+from tickflow.session import materialize
 from tickflow.streaming import jobs
 
 FEATURES = ["close", "a"]
@@ -105,3 +106,9 @@ def test_latest_features_come_from_recent_candles(spark, sf0001, monkeypatch):
     assert len(latest) and given[0] < C.ohlcv(clean_trades(spark, sf0001)).count()
     for name in ("window_start_ms", "close", "sma_7", "ema_7", "rsi_14", "macd"):
         assert latest[name].to_numpy() == pytest.approx(whole.loc[latest.index, name].to_numpy(), rel=1e-9)
+
+
+def test_training_takes_a_feature_frame_that_is_there(spark, sf0001, monkeypatch):
+    rows = materialize(training.feature_frame(spark, sf0001))
+    monkeypatch.setattr(models, "feature_frame", None)
+    assert models.train_price_model(spark, sf0001, trials=0, rows=rows).count()
