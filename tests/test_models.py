@@ -112,3 +112,10 @@ def test_training_takes_a_feature_frame_that_is_there(spark, sf0001, monkeypatch
     rows = materialize(training.feature_frame(spark, sf0001))
     monkeypatch.setattr(models, "feature_frame", None)
     assert models.train_price_model(spark, sf0001, trials=0, rows=rows).count()
+
+
+def test_candles_are_built_once_for_the_indicators(spark, sf0001, monkeypatch):
+    compute, given = I.technical_indicators, []
+    monkeypatch.setattr(I, "technical_indicators", lambda rows, config: given.append(rows.inputFiles()) or compute(rows, config))
+    assert models.trade_feature_frame(spark, sf0001).count()
+    assert given == [[]]  # stored candles, not a plan that reads the trades again each time
